@@ -43,7 +43,40 @@ def with_tables(*aliases: str, extra: str = "") -> str:
     return "WITH " + ",\n".join(parts) + "\n"
 
 
-LINE_TOTAL = "(oi.quantity * oi.unit_price - oi.discount_amt + oi.tax_amt)"
+def accepted_rows_sql(table: str, columns: list[str]) -> str:
+    """Distinct rows of ``table`` that break none of its rules."""
+    from ..schemas import RULES
+
+    r = RULES[table]
+    key = list(r.key)
+    conds = [f"d.{c} IS NOT NULL" for c in r.not_null]
+    for c, allowed in r.domains.items():
+        vals = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in allowed)
+        conds.append(f"(d.{c} IS NULL OR d.{c} IN ({vals}))")
+    for rg in r.ranges:
+        parts = []
+        if rg.low is not None:
+            parts.append(f"d.{rg.column} {'>' if rg.low_exclusive else '>='} {rg.low}")
+        if rg.high is not None:
+            parts.append(f"d.{rg.column} <= {rg.high}")
+        conds.append(f"(d.{rg.column} IS NULL OR ({' AND '.join(parts)}))")
+    key_match = " AND ".join(f"x.{k} = d.{k}" for k in key)
+    conds.append(f"NOT EXISTS (SELECT 1 FROM d x WHERE {key_match} "
+                 f"GROUP BY {', '.join('x.' + k for k in key)} HAVING COUNT(*) > 1)")
+    for c in r.unique:
+        conds.append(
+            f"(d.{c} IS NULL OR (SELECT COUNT(*) FROM (SELECT DISTINCT {', '.join(key)} FROM d y "
+            f"WHERE y.{c} = d.{c})) = 1)")
+    for fk in r.foreign_keys:
+        nulls = " OR ".join(f"d.{c} IS NULL" for c in fk.columns)
+        match = " AND ".join(f"p.{pc} = d.{c}" for pc, c in zip(fk.parent_columns, fk.columns))
+        conds.append(f"({nulls} OR EXISTS (SELECT 1 FROM {fk.parent} p WHERE {match}))")
+    cols = ", ".join(columns)
+    return (f"WITH d AS (SELECT DISTINCT {cols} FROM {table})\n"
+            f"SELECT {cols} FROM d\nWHERE " + "\n  AND ".join(conds) + "\n")
+
+
+LINE_TOTAL ="(oi.quantity * oi.unit_price - oi.discount_amt + oi.tax_amt)"
 
 
 def round_ratio(num: str, den: str, scale: int = 2, factor: int = 100,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, customers, fulfilment, payments, products, sales
+from ..operators import approx, catalog, customers, fulfilment, payments, products, sales
 from ..sources.tables import RetailData
 
 # Reporting date of the customer and churn reports.
@@ -248,3 +248,24 @@ def monthly_business_summary(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     return fulfilment.monthly_business_summary(d.orders, d.order_items, d.payments, d.refunds,
                                                d.returns)
+
+
+# Approximate answers
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    # Repeated order rows cannot change a distinct count: read the raw extract.
+    return approx.approx_distinct_buyers_by_month(_data(spark, root).raw("shop_orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return approx.approx_order_value_quantiles(d.orders, d.order_items)
+
+
+def approx_carrier_delivery_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_carrier_delivery_percentiles(_data(spark, root).shipments)
+
+
+def approx_top_products_by_units(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products_by_units(_data(spark, root).order_items)

@@ -42,12 +42,16 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    return value or None
+    """The shared checkpoint folder the cluster names, if any.
+
+    The configured folder is stable across sessions (the context's own
+    checkpoint folder adds a per-application suffix), so streaming
+    checkpoints under it survive a restart.
+    """
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if value:
+        return value
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return ("f", float(f"{v:.9g}"))
+        return ("f", float(v))
     if isinstance(v, Decimal):
         return ("d", v.normalize() if v != 0 else Decimal(0))
     if isinstance(v, bool):
@@ -43,7 +43,23 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    def coarse(x):
+        if isinstance(x, tuple) and x and x[0] == "f":
+            return ("f", float(f"{x[1]:.4g}"))
+        return x
+    return tuple((x is None, repr(coarse(x))) for x in row)
+
+
+def _same(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, tuple) and isinstance(y, tuple) and x[:1] == y[:1] == ("f",):
+            if not math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -57,7 +73,7 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
 def assert_same_rows(df, con, sql: str, label: str = "") -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
-    if got != want:
+    if len(got) != len(want) or not all(_same(a, b) for a, b in zip(got, want)):
         extra = [r for r in got if r not in want][:5]
         missing = [r for r in want if r not in got][:5]
         raise AssertionError(
