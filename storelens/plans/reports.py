@@ -269,3 +269,9 @@ def approx_carrier_delivery_percentiles(spark: SparkSession, root: str) -> DataF
 
 def approx_top_products_by_units(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_products_by_units(_data(spark, root).order_items)
+
+
+def top_orders_by_revenue(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` orders with the largest revenue (sum of line_total), NULL revenue first."""
+    d = _data(spark, root)
+    return sales.order_revenue(d.orders, d.order_items, n=n)

@@ -106,3 +106,16 @@ def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no snapshot under {table_dir}")
     return spark.read.parquet(path)
+
+
+def create_table(spark: SparkSession, table_dir: str, ddl: str) -> str:
+    """Create an empty table of schema ``ddl``; an existing table is left as it is."""
+    current = current_snapshot(spark, table_dir)
+    if current is not None:
+        return current
+    return write_snapshot(spark.createDataFrame([], ddl), table_dir)
+
+
+def truncate_table(spark: SparkSession, table_dir: str) -> str:
+    """Switch the table to an empty snapshot with the same columns."""
+    return write_snapshot(read_snapshot(spark, table_dir).limit(0), table_dir)

@@ -169,3 +169,19 @@ def test_partition_count_changes_nothing(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_snapshot_create_replace_truncate(spark):
+    from storelens.sources.snapshots import (create_table, current_snapshot, read_snapshot,
+                                             truncate_table, write_snapshot)
+
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "categories")
+    first = create_table(spark, table, SCHEMAS["categories"])
+    assert create_table(spark, table, SCHEMAS["categories"]) == first
+    rows = spark.createDataFrame([(1, "Audio"), (2, "Wearables")], SCHEMAS["categories"])
+    write_snapshot(rows, table)
+    assert sorted(r.category_id for r in read_snapshot(spark, table).collect()) == [1, 2]
+    truncate_table(spark, table)
+    emptied = read_snapshot(spark, table)
+    assert emptied.count() == 0 and emptied.columns == ["category_id", "category_name"]
+    assert current_snapshot(spark, table) != first
