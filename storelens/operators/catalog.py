@@ -104,7 +104,9 @@ ORDER BY unit_price DESC NULLS LAST, product_id LIMIT 10
 
 def never_ordered_products(products: DataFrame, order_items: DataFrame) -> DataFrame:
     """Products whose id appears on no order line at all (an anti-join)."""
-    out = products.join(order_items.select("product_id"), "product_id", "left_anti").orderBy("product_id")
+    # Distinct ids first: the anti-join then meets one row per ordered product.
+    ordered = order_items.select("product_id").distinct()
+    out = products.join(ordered, "product_id", "left_anti").orderBy("product_id")
     return conform(out, "product_id bigint, product_name string, category string, brand string")
 
 
