@@ -24,6 +24,7 @@ counting anything twice.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +67,27 @@ def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
+    """True when some attempt under ``path`` was committed (has a _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
 
 
 def land_batch(batch: DataFrame, landing: str, batch_id: int) -> None:
-    """Write one micro-batch's distinct rows to ``landing/batch_id=<id>`` once."""
+    """Write one micro-batch's distinct rows under ``landing/batch_id=<id>`` once.
+
+    Each attempt writes a fresh folder, and a batch with a committed attempt
+    is skipped, so nothing is ever overwritten.  An attempt cut short before
+    its commit can leave a subset of the batch's rows beside a later complete
+    attempt; every reader of the landing drops repeated rows, so such copies
+    never count twice.
+    """
     path = f"{landing}/batch_id={batch_id}"
     if _complete(batch.sparkSession, path):
         return
-    batch.distinct().write.mode("overwrite").parquet(path)
+    batch.distinct().write.mode("errorifexists").parquet(f"{path}/attempt={uuid.uuid4().hex}")
 
 
 def _run(query) -> None:
