@@ -123,3 +123,19 @@ SELECT ok.product_id, ok.product_name, COALESCE(cat.name, trim(ok.category)) AS
 FROM ok LEFT JOIN cat ON cat.k = replace(lower(trim(ok.category)), ' and ', ' & ')
 ORDER BY ok.product_id
 """
+
+
+def standardize_types(df: DataFrame, timestamps: tuple[str, ...] = (), money: tuple[str, ...] = (),
+                      money_type: str = "decimal(12,2)") -> DataFrame:
+    """Parse text columns into types; values that do not parse become NULL.
+
+    ``timestamps`` are read as timestamp_ntz; ``money`` columns drop currency
+    marks, spaces and thousands separators before becoming decimals.
+    """
+    out = df
+    for c in timestamps:
+        out = out.withColumn(c, F.col(c).cast("string").try_cast("timestamp_ntz"))
+    for c in money:
+        cleaned = F.regexp_replace(F.col(c).cast("string"), r"[^0-9.\-]", "")
+        out = out.withColumn(c, F.when(cleaned != "", cleaned).try_cast(money_type))
+    return out

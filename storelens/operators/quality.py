@@ -166,3 +166,51 @@ __all__ = [
     "ForeignKey", "apply_defaults", "flag_rows", "split_valid", "violations",
     "constraint_violation_report", "ConstraintViolation", "key_text",
 ]
+
+
+# Single-rule checks, each returning the offending rows.
+
+
+def check_not_null(df: DataFrame, columns: list[str], key: list[str]) -> DataFrame:
+    """key, column_name for every NULL in ``columns``."""
+    parts = [df.where(F.col(c).isNull()).select(*key, F.lit(c).alias("column_name")) for c in columns]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_primary_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """key, row_count for keys carried by several distinct rows or with a NULL part."""
+    rows = df.distinct()
+    repeated = rows.where(_all_not_null(key)).groupBy(*key).agg(F.count("*").alias("row_count")) \
+        .where(F.col("row_count") > 1)
+    nulls = rows.where(~_all_not_null(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
+    return repeated.unionByName(nulls)
+
+
+def check_unique(df: DataFrame, column: str, key: list[str]) -> DataFrame:
+    """value, row_count for non-NULL values shared by rows of different keys."""
+    return (
+        df.where(F.col(column).isNotNull()).select(column, *key).distinct()
+        .groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") > 1)
+    )
+
+
+def check_domain(df: DataFrame, column: str, allowed) -> DataFrame:
+    """Rows whose value is outside ``allowed`` (case-sensitive; NULL passes)."""
+    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(allowed)))
+
+
+def check_range(df: DataFrame, rule: Range) -> DataFrame:
+    """Rows breaking the bound (NULL passes)."""
+    return df.where(_range_broken(rule))
+
+
+def check_foreign_key(child: DataFrame, parent: DataFrame, columns: list[str],
+                      parent_columns: list[str] | None = None) -> DataFrame:
+    """Child rows whose key is absent from ``parent``; a row with a NULL key part passes."""
+    parent_columns = parent_columns or columns
+    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, columns)]).distinct()
+    return child.where(_all_not_null(columns)).join(keys, columns, "left_anti")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, matching
 from ..schemas import column_names
-from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
+from ..sources.snapshots import (columns_present, dataset_dir, drop_columns, read_snapshot,
+                                 write_snapshot)
 from ..sources.tables import RetailData
 
 
@@ -63,13 +64,12 @@ def drop_mapping_columns(spark: SparkSession, root: str) -> DataFrame:
     except FileNotFoundError:
         match_products_to_suppliers(spark, root)
         linked = read_snapshot(spark, f"{target}/products_linked")
-    migrated = linked.drop("category_id", "supplier_id")
-    write_snapshot(migrated, f"{target}/products")
-    written = read_snapshot(spark, f"{target}/products")
-    left = [c for c in ("category_id", "supplier_id") if c in written.columns]
+    links = ["category_id", "supplier_id"]
+    write_snapshot(drop_columns(linked, links), f"{target}/products")
+    left = [r.column_name for r in columns_present(spark, f"{target}/products", links).collect()]
     if left:
         raise RuntimeError(f"products still lists {left}")
-    return written.select(*column_names("products")).orderBy("product_id")
+    return read_snapshot(spark, f"{target}/products").select(*column_names("products")).orderBy("product_id")
 
 
 def mapping_spot_check(spark: SparkSession, root: str, n: int = 25) -> DataFrame:

@@ -119,3 +119,21 @@ def create_table(spark: SparkSession, table_dir: str, ddl: str) -> str:
 def truncate_table(spark: SparkSession, table_dir: str) -> str:
     """Switch the table to an empty snapshot with the same columns."""
     return write_snapshot(read_snapshot(spark, table_dir).limit(0), table_dir)
+
+
+def add_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add all-NULL columns of the given types (existing columns are kept as they are)."""
+    from pyspark.sql import functions as F
+
+    return df.withColumns({c: F.lit(None).cast(t) for c, t in columns.items() if c not in df.columns})
+
+
+def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Drop the named columns; names that are absent are ignored."""
+    return df.drop(*[n for n in names if n in df.columns])
+
+
+def columns_present(spark: SparkSession, table_dir: str, candidates: list[str]) -> DataFrame:
+    """column_name for each candidate the table's current snapshot has."""
+    have = set(read_snapshot(spark, table_dir).columns)
+    return spark.createDataFrame([(c,) for c in candidates if c in have], "column_name string")
