@@ -29,7 +29,7 @@ SELECT * FROM o ORDER BY order_id LIMIT 10
 
 def customers_in_city(customers: DataFrame, city: str = "Pune") -> DataFrame:
     """Customers whose city equals ``city`` exactly."""
-    out = customers.where(F.col("city") == F.lit(city)).orderBy("customer_id")
+    out = customers.where(F.col("city") == F.lit(city))
     return conform(out, "customer_id bigint, first_name string, last_name string, city string")
 
 
@@ -43,7 +43,7 @@ def products_above_price(products: DataFrame, category: str = "Computers",
     """Products of ``category`` priced strictly above ``price``."""
     out = products.where(
         (F.col("category") == F.lit(category)) & (F.col("unit_price") > F.lit(Decimal(str(price))))
-    ).orderBy("product_id")
+    )
     return conform(out, "product_id bigint, product_name string, brand string, unit_price decimal(12,2)")
 
 
@@ -67,7 +67,7 @@ ORDER BY order_datetime DESC, order_id LIMIT 10
 
 def orders_with_status(orders: DataFrame, status: str = "Cancelled") -> DataFrame:
     """Orders whose status equals ``status`` exactly."""
-    out = orders.where(F.col("status") == F.lit(status)).orderBy("order_id")
+    out = orders.where(F.col("status") == F.lit(status))
     return conform(out, "order_id bigint, order_code string, customer_id bigint, "
                         "order_datetime timestamp_ntz")
 
@@ -106,7 +106,7 @@ def never_ordered_products(products: DataFrame, order_items: DataFrame) -> DataF
     """Products whose id appears on no order line at all (an anti-join)."""
     # Distinct ids first: the anti-join then meets one row per ordered product.
     ordered = order_items.select("product_id").distinct()
-    out = products.join(ordered, "product_id", "left_anti").orderBy("product_id")
+    out = products.join(ordered, "product_id", "left_anti")
     return conform(out, "product_id bigint, product_name string, category string, brand string")
 
 

@@ -83,7 +83,7 @@ def clean_and_standardize_products(products: DataFrame, categories: DataFrame) -
         F.trim("brand").alias("brand"), "unit_price",
         F.coalesce(F.upper(F.trim("currency")), F.lit(DEFAULT_CURRENCY)).alias("currency"),
         F.coalesce(F.col("gst_rate_percent"), F.lit(DEFAULT_GST_RATE)).alias("gst_rate_percent"),
-    ).orderBy("product_id")
+    )
     return conform(out, CLEAN_PRODUCT_COLUMNS)
 
 

@@ -84,7 +84,7 @@ def return_refund_reconciliation(returns: DataFrame, refunds: DataFrame,
     out = joined.select(
         "return_id", "status", "refund_id", "refund_amount",
         expected.alias("expected_amount"), issue.alias("issue"),
-    ).orderBy("return_id")
+    )
     return conform(out, "return_id bigint, status string, refund_id bigint, refund_amount decimal(12,2), "
                         "expected_amount decimal(38,2), issue string")
 

@@ -130,7 +130,7 @@ MATCH_COLUMNS = "product_id bigint, brand string, category_id bigint, supplier_i
 def match_products_to_suppliers(products: DataFrame, categories: DataFrame,
                                 suppliers: DataFrame) -> DataFrame:
     mapped, _ = match_products(products, categories, suppliers)
-    return conform(mapped.orderBy("product_id"), MATCH_COLUMNS)
+    return conform(mapped, MATCH_COLUMNS)
 
 
 _MATCH_CTES = with_tables("p", extra="""
@@ -266,7 +266,6 @@ def remap_products_by_prefix(products: DataFrame, categories: DataFrame,
         products.select("product_id", "brand")
         .join(category_ids(products, categories), "product_id")
         .join(supplier_by_prefix(products, suppliers), "brand", "left")
-        .orderBy("product_id")
     )
     return conform(out, "product_id bigint, category_id bigint, supplier_id bigint")
 

@@ -128,7 +128,6 @@ def product_performance(products: DataFrame, order_items: DataFrame, returns: Da
             units_returned.alias("units_returned"),
             pct(units_returned, units_sold, num_scale=0, den_scale=0).alias("return_pct"),
         )
-        .orderBy("product_id")
     )
     return conform(out, "product_id bigint, product_name string, category string, units_sold bigint, "
                         "gross_sales decimal(38,2), revenue decimal(38,2), num_orders bigint, "

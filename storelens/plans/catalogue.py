@@ -39,7 +39,7 @@ def match_products_to_suppliers(spark: SparkSession, root: str) -> DataFrame:
     write_snapshot(linked, f"{target}/products_linked")
     write_snapshot(links.agg(F.count(F.when(F.col("supplier_id").isNull(), 1)).alias("remaining_nulls")),
                    f"{target}/product_links_report")
-    return matching.conform(links.orderBy("product_id"), matching.MATCH_COLUMNS)
+    return matching.conform(links, matching.MATCH_COLUMNS)
 
 
 def remap_products_by_prefix(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def remap_products_by_prefix(spark: SparkSession, root: str) -> DataFrame:
     remapped = matching.remap_products_by_prefix(d.products, d.categories, d.suppliers)
     target = dataset_dir(spark, root)
     write_snapshot(remapped, f"{target}/product_links_by_prefix")
-    return read_snapshot(spark, f"{target}/product_links_by_prefix").orderBy("product_id")
+    return read_snapshot(spark, f"{target}/product_links_by_prefix")
 
 
 def drop_mapping_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def drop_mapping_columns(spark: SparkSession, root: str) -> DataFrame:
     left = [r.column_name for r in columns_present(spark, f"{target}/products", links).collect()]
     if left:
         raise RuntimeError(f"products still lists {left}")
-    return read_snapshot(spark, f"{target}/products").select(*column_names("products")).orderBy("product_id")
+    return read_snapshot(spark, f"{target}/products").select(*column_names("products"))
 
 
 def mapping_spot_check(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
@@ -110,7 +110,7 @@ def clean_and_standardize_products(spark: SparkSession, root: str) -> DataFrame:
     target = dataset_dir(spark, root)
     write_snapshot(cleaned, f"{target}/products_clean")
     write_snapshot(cleaning.cleaning_report(raw), f"{target}/products_clean_report")
-    return read_snapshot(spark, f"{target}/products_clean").orderBy("product_id")
+    return read_snapshot(spark, f"{target}/products_clean")
 
 
 # Plain-SQL statement of the migrated products table: the distinct raw rows.
