@@ -251,11 +251,15 @@ def supplier_by_prefix(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     plain_map = plain.join(by_prefix, plain["_b"] == by_prefix["_key"], "left").select(
         "brand", F.col("_sid").alias("supplier_id"))
 
+    # Only brands holding a wildcard need a pattern join.  They are few, so
+    # they are the broadcast side and the supplier list streams past them.
     names = suppliers.select("supplier_id", name.alias("_name"))
-    wild_map = (
-        wild.join(F.broadcast(names), F.like(F.col("_name"), F.concat(F.col("_b"), F.lit("%"))), "left")
+    pattern = F.concat(F.col("_b"), F.lit("%"))
+    matches = (
+        names.join(F.broadcast(wild.select("brand", "_b")), F.like(F.col("_name"), pattern))
         .groupBy("brand").agg(F.min("supplier_id").alias("supplier_id"))
     )
+    wild_map = wild.select("brand").join(matches, "brand", "left")
     return plain_map.unionByName(wild_map)
 
 
