@@ -188,9 +188,12 @@ SELECT DISTINCT brand FROM m WHERE supplier_id IS NULL ORDER BY brand
 
 
 def brand_mapping_audit(mapped: DataFrame) -> DataFrame:
-    """Per trimmed brand: products and the smallest and largest supplier_id received."""
+    """Per trimmed brand: products and the smallest and largest supplier_id received.
+
+    ``mapped`` holds one row per product, so counting rows counts products.
+    """
     out = mapped.groupBy("brand").agg(
-        F.countDistinct("product_id").alias("num_products"),
+        F.count("product_id").alias("num_products"),
         F.min("supplier_id").alias("min_supplier_id"),
         F.max("supplier_id").alias("max_supplier_id"),
     ).orderBy("brand")
@@ -205,12 +208,15 @@ FROM m GROUP BY brand ORDER BY brand
 
 
 def category_mapping_audit(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per raw category label: products and the smallest and largest category_id assigned."""
+    """Per raw category label: products and the smallest and largest category_id assigned.
+
+    ``products`` holds one row per product_id, so counting rows counts products.
+    """
     out = (
         products.select("product_id", "category")
         .join(category_ids(products, categories), "product_id")
         .groupBy("category")
-        .agg(F.countDistinct("product_id").alias("num_products"),
+        .agg(F.count("product_id").alias("num_products"),
              F.min("category_id").alias("min_category_id"),
              F.max("category_id").alias("max_category_id"))
         .orderBy("category")

@@ -103,14 +103,21 @@ def product_performance(products: DataFrame, order_items: DataFrame, returns: Da
     """One row per catalogue product: units, gross, revenue, orders and returns.
 
     Sums are 0 for products never sold or returned; lines of unknown orders
-    count.  The distinct order count is planned as a two-level aggregate on
-    (product_id, order_id), which stays balanced for a best-selling product.
+    count.
     """
-    sold = order_items.groupBy("product_id").agg(
-        F.sum("quantity").alias("units_sold"),
-        F.sum(gross()).alias("gross_sales"),
-        F.sum(line_total()).alias("revenue"),
-        F.countDistinct("order_id").alias("num_orders"),
+    # Two levels: (product, order) first, then product.  The distinct order
+    # count becomes a plain count and a best-selling product is spread over
+    # many (product, order) groups before its final partial aggregate.
+    per_order = order_items.groupBy("product_id", "order_id").agg(
+        F.sum("quantity").alias("_units"),
+        F.sum(gross()).alias("_gross"),
+        F.sum(line_total()).alias("_revenue"),
+    )
+    sold = per_order.groupBy("product_id").agg(
+        F.sum("_units").alias("units_sold"),
+        F.sum("_gross").alias("gross_sales"),
+        F.sum("_revenue").alias("revenue"),
+        F.count("*").alias("num_orders"),
     )
     returned = returns.groupBy("product_id").agg(F.sum("quantity_returned").alias("units_returned"))
     units_sold = F.coalesce(F.col("units_sold"), F.lit(0))
