@@ -63,7 +63,31 @@ def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
     out = dataset_dir(spark, root)
     base = checkpoint_dir(spark) or f"{out}/_checkpoints"
     tag = hashlib.sha1(out.encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/storelens-{tag}/{name}"
+    return f"{base.rstrip('/')}/storelens-{tag}-{_generation(spark, out)}/{name}"
+
+
+def _generation(spark: SparkSession, out: str) -> str:
+    """Id of the current output folder, stored in it as ``_GENERATION``.
+
+    If the output is removed while the shared checkpoint folder survives, the
+    next run gets a new id and so a fresh checkpoint, and it rebuilds the
+    tables from the start instead of trusting progress that no longer
+    matches any output.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{out}/stream/_GENERATION")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        stream = fs.create(path, False)
+        try:
+            stream.write(bytearray(uuid.uuid4().hex[:12].encode("utf-8")))
+        finally:
+            stream.close()
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+    try:
+        return reader.readLine().strip()
+    finally:
+        reader.close()
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
