@@ -275,3 +275,13 @@ def top_orders_by_revenue(spark: SparkSession, root: str, n: int = 10) -> DataFr
     """The ``n`` orders with the largest revenue (sum of line_total), NULL revenue first."""
     d = _data(spark, root)
     return sales.order_revenue(d.orders, d.order_items, n=n)
+
+
+def monthly_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return sales.monthly_category_sales(d.orders, d.order_items, d.products)
+
+
+def frequency_segments_by_city(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return customers.frequency_segments_by_city(d.customers, d.orders)
