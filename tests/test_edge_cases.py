@@ -1,5 +1,7 @@
 """Hand-built cases with answers worked out by hand."""
 
+# Every row built in this module is made up for the tests.
+
 import datetime as dt
 from decimal import Decimal as D
 

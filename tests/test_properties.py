@@ -1,5 +1,7 @@
 """Brute-force comparisons, approximate answers, validators, CSV loads and plans."""
 
+# Every row built in this module is made up for the tests.
+
 import datetime as dt
 import os
 import random

@@ -1,5 +1,7 @@
 """Streaming jobs resume after a stop without loss or double counting."""
 
+# Every row built in this module is made up for the tests.
+
 import datetime as dt
 import tempfile
 from decimal import Decimal as D

@@ -1,5 +1,7 @@
 """Single-rule checks, table maintenance steps and type standardisation."""
 
+# Every row built in this module is made up for the tests.
+
 import datetime as dt
 import os
 import tempfile
