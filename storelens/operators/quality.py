@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import RULES, ForeignKey, Range, TableRules
+from ..schemas import RULES, Range, TableRules
 
 
 def apply_defaults(df: DataFrame, defaults: dict[str, object], ddl_types: dict[str, str]) -> DataFrame:
@@ -163,7 +163,7 @@ class ConstraintViolation(Exception):
 
 
 __all__ = [
-    "ForeignKey", "apply_defaults", "flag_rows", "split_valid", "violations",
+    "apply_defaults", "flag_rows", "split_valid", "violations",
     "constraint_violation_report", "ConstraintViolation", "key_text",
 ]
 

@@ -8,7 +8,7 @@ import tempfile
 from decimal import Decimal as D
 
 from storelens.operators import cleaning, quality
-from storelens.schemas import SCHEMAS, Range
+from storelens.schemas import Range
 from storelens.sources.snapshots import add_columns, columns_present, drop_columns, write_snapshot
 
 
