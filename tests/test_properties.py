@@ -187,3 +187,20 @@ def test_snapshot_create_replace_truncate(spark):
     emptied = read_snapshot(spark, table)
     assert emptied.count() == 0 and emptied.columns == ["category_id", "category_name"]
     assert current_snapshot(spark, table) != first
+
+
+@pytest.mark.parametrize("job", ["product_pareto", "customer_concentration"])
+def test_only_bucket_totals_meet_in_one_partition(spark, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = getattr(reports, job)(spark, support.data_dir("sf0.001"))
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert single, "the bucket-total window is expected in the plan"
+    for i in single:
+        # One partition only ever receives per-bucket totals or the partial
+        # results of a global (keyless) aggregate, one row per task.
+        below = lines[i + 1] + lines[i + 2]
+        assert "_bucket" in below or "keys=[]" in lines[i + 1]
