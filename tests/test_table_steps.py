@@ -62,3 +62,19 @@ def test_clean_nulls_and_deduplicate(spark):
     assert sorted((r.k, r.v, r.n) for r in cleaned.collect()) == [(1, "a", 0), (1, "b", 5)]
     one = cleaning.deduplicate(df, ["k"], order=[F.col("n")])
     assert sorted((r.k, r.v) for r in one.collect()) == [(1, "b"), (2, None)]
+
+
+def test_views_and_command_line_lookup(spark):
+    import pytest
+
+    import support
+    from storelens.__main__ import find_job
+    from storelens.plans import reports
+    from storelens.sources.tables import register_views
+
+    register_views(spark, support.data_dir("sf0.001"))
+    n = spark.sql("SELECT COUNT(DISTINCT order_id) AS n FROM shop_orders").collect()[0].n
+    assert n > 0
+    assert find_job("customer_rfm") is reports.customer_rfm
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
