@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import ConstraintViolation, apply_defaults, flag_rows, split_valid
 from ..operators.sqltext import accepted_rows_sql
-from ..schemas import RETURNS_NARROW, RULES, SCHEMAS, column_names, ddl_fields
+from ..schemas import RULES, SCHEMAS, column_names, ddl_fields
 from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
 from ..sources.tables import read_table
 
@@ -137,8 +137,6 @@ def reload_returns(spark: SparkSession, root: str) -> DataFrame:
     return ingest(spark, root, "product_returns")
 
 
-NARROW_RETURNS_SCHEMA = RETURNS_NARROW
-
 
 def _accepted_sql(table: str) -> str:
     return accepted_rows_sql(table, column_names(table))

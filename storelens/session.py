@@ -8,7 +8,6 @@ shared folders a job writes to from the session's own settings.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,17 +53,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when unset."""
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return spark.sparkContext.getCheckpointDir() or current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
-
-
 def output_dir(spark: SparkSession) -> str:
     """Root folder for tables written by jobs.
 
@@ -75,7 +63,3 @@ def output_dir(spark: SparkSession) -> str:
     if value:
         return value.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-
-
-def unique_suffix() -> str:
-    return uuid.uuid4().hex[:12]

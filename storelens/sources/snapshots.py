@@ -89,7 +89,12 @@ def write_snapshot(df: DataFrame, table_dir: str, *, partition_by: list[str] | N
     name = f"snapshot={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     path = f"{table_dir}/{name}"
     out = df
-    if cluster_by:
+    if cluster_by and partition_by:
+        # Range partitioning keeps each task within one folder value (and a
+        # contiguous key range), so a partitioned table gets about one file
+        # per task instead of one per task and folder value.
+        out = out.repartitionByRange(*partition_by, *cluster_by)
+    elif cluster_by:
         out = out.repartition(*cluster_by)
     if sort_by or cluster_by:
         out = out.sortWithinPartitions(*(sort_by or cluster_by))

@@ -78,3 +78,21 @@ def test_views_and_command_line_lookup(spark):
     assert find_job("customer_rfm") is reports.customer_rfm
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_reload_returns_accepts_the_nine_column_form(spark):
+    import support
+    from storelens.plans import ingest
+    from storelens.schemas import RETURNS_NARROW, SCHEMAS
+
+    src = support.data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for parent in ("shop_orders", "order_items", "products", "refunds"):
+        spark.read.parquet(f"{src}/{parent}.parquet").write.parquet(f"{root}/{parent}.parquet")
+    narrow = [n for n in spark.read.parquet(f"{src}/product_returns.parquet").columns if n != "refund_id"]
+    spark.read.parquet(f"{src}/product_returns.parquet").select(*narrow).write.parquet(
+        f"{root}/product_returns.parquet")
+    assert len(RETURNS_NARROW.split(", ")) == 9
+    out = ingest.reload_returns(spark, root)
+    assert out.columns == [c.split(" ")[0] for c in SCHEMAS["product_returns"].split(", ")]
+    assert out.count() > 0 and out.where("refund_id IS NOT NULL").count() == 0
