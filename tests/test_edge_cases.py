@@ -214,3 +214,34 @@ def test_exact_rounding_helpers(spark):
     even = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"), half_even=True)).collect()]
     assert up == [D("0.03"), D("-0.03"), D("0.08"), D("0.33"), None]
     assert even == [D("0.02"), D("-0.02"), D("0.08"), D("0.33"), None]
+
+
+def test_order_of_unknown_customer_keeps_a_blank_full_name(spark):
+    custs = frame(spark, "customers", [dict(customer_id=1, customer_code="C1", first_name="A", last_name="B")])
+    orders = frame(spark, "shop_orders", [order(1, customer_id=99)])
+    pays = frame(spark, "payments", [dict(payment_id=1, order_id=1, amount=D("5.00"))])
+    row = payments.customer_lifetime_spend_report(orders, pays, custs).collect()[0]
+    assert (row.customer_id, row.full_name, row.email, row.total_spend) == (99, " ", None, D("5.00"))
+
+
+def test_defaults_fill_only_absent_columns(spark):
+    from storelens.operators.quality import apply_defaults
+    from storelens.plans.ingest import typed
+
+    narrow = spark.createDataFrame([(1, 1, 7, 1, D("1.00"), None)],
+                                   "order_id bigint, line_number int, product_id bigint, quantity int, "
+                                   "unit_price decimal(12,2), tax_amt decimal(12,2)")
+    row = typed(narrow, "order_items").collect()[0]
+    assert (row.discount_amt, row.tax_amt) == (D("0.00"), None)
+    kept = apply_defaults(narrow, {"tax_amt": 0}, {"tax_amt": "decimal(12,2)"})
+    assert kept.collect()[0].tax_amt is None
+
+
+def test_null_references_pass_their_rules(spark):
+    from storelens.operators import quality
+
+    refunds = frame(spark, "refunds", [dict(refund_id=1, order_id=1, payment_id=None,
+                                            refund_amount=D("1.00"), status="Pending")])
+    orders = frame(spark, "shop_orders", [order(1)])
+    pays = frame(spark, "payments", [])
+    assert quality.violations("refunds", refunds, {"shop_orders": orders, "payments": pays}).count() == 0
