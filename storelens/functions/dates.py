@@ -29,8 +29,12 @@ def as_date(value: str | dt.date | None) -> dt.date:
 
 
 def midnight(day: dt.date) -> Column:
-    """Midnight starting ``day`` as a timestamp_ntz literal."""
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    """Midnight starting ``day`` as a timestamp_ntz literal.
+
+    Built from text: a Python datetime literal would pass through the
+    process's and the session's time zones on its way to timestamp_ntz.
+    """
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def churn_cutoff(as_of: str | dt.date | None, days: int) -> Column:

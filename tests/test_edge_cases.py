@@ -245,3 +245,14 @@ def test_null_references_pass_their_rules(spark):
     orders = frame(spark, "shop_orders", [order(1)])
     pays = frame(spark, "payments", [])
     assert quality.violations("refunds", refunds, {"shop_orders": orders, "payments": pays}).count() == 0
+
+
+def test_cutoff_does_not_move_with_the_session_time_zone(spark):
+    cutoff = dt.datetime(2025, 12, 2)
+    orders = frame(spark, "shop_orders", [order(1, 1, cutoff), order(2, 2, cutoff - dt.timedelta(seconds=1))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert customers.churned_customers(orders, as_of="2026-01-01", days=30).collect()[0][0] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
