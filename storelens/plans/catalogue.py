@@ -48,7 +48,11 @@ def remap_products_by_prefix(spark: SparkSession, root: str) -> DataFrame:
     remapped = matching.remap_products_by_prefix(d.products, d.categories, d.suppliers)
     target = dataset_dir(spark, root)
     write_snapshot(remapped, f"{target}/product_links_by_prefix")
-    return read_snapshot(spark, f"{target}/product_links_by_prefix")
+    links = read_snapshot(spark, f"{target}/product_links_by_prefix")
+    # The products table itself, with the new links in place of any old ones.
+    write_snapshot(drop_columns(d.products, ["category_id", "supplier_id"]).join(links, "product_id"),
+                   f"{target}/products_remapped")
+    return links
 
 
 def drop_mapping_columns(spark: SparkSession, root: str) -> DataFrame:
