@@ -16,15 +16,18 @@ from .sqltext import LINE_TOTAL, round_ratio, with_tables
 
 
 def product_return_rate(order_items: DataFrame, products: DataFrame, returns: DataFrame,
-                        n: int = 10) -> DataFrame:
+                        n: int = 10, fanout: bool = True) -> DataFrame:
     """Per product name: units returned / units sold, the ``n`` highest first.
 
     Each line is paired with every return of the same (order_id, line_number),
     so a line returned twice counts its quantity twice in the denominator.
     The pairing is computed as a multiplicity per line instead of materialised.
+    With ``fanout=False`` every line counts its quantity once.
     """
     per_line = returns.groupBy("order_id", "line_number").agg(
         F.count("*").alias("_k"), F.sum("quantity_returned").alias("_qr"))
+    if not fanout:
+        per_line = per_line.withColumn("_k", F.lit(1).cast("long"))
     per_product = (
         order_items.select("order_id", "line_number", "product_id", "quantity")
         .join(per_line, ["order_id", "line_number"], "left")

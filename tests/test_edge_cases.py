@@ -256,3 +256,24 @@ def test_cutoff_does_not_move_with_the_session_time_zone(spark):
         assert customers.churned_customers(orders, as_of="2026-01-01", days=30).collect()[0][0] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_optional_variants_without_fan_out_and_with_lost_cities(spark):
+    pays = frame(spark, "payments", [dict(payment_id=1, order_id=1, method="COD", amount=D("1")),
+                                     dict(payment_id=2, order_id=2, method="COD", amount=D("1"))])
+    refs = frame(spark, "refunds", [dict(refund_id=1, order_id=1, payment_id=1, refund_amount=D("1")),
+                                    dict(refund_id=2, order_id=1, payment_id=1, refund_amount=D("1"))])
+    assert payments.cod_refund_rate(pays, refs, fanout=False).collect()[0].cod_refund_rate == D("50.00")
+
+    prods = frame(spark, "products", [dict(product_id=1, product_name="Phone")])
+    items = frame(spark, "order_items", [line(1, 1, 1, 4, "1")])
+    rets = frame(spark, "product_returns", [
+        dict(return_id=1, order_id=1, line_number=1, product_id=1, quantity_returned=1),
+        dict(return_id=2, order_id=1, line_number=1, product_id=1, quantity_returned=1)])
+    assert products.product_return_rate(items, prods, rets, fanout=False).collect()[0].return_rate == 0.5
+
+    custs = frame(spark, "customers", [dict(customer_id=1, customer_code="C1", city="Pune")])
+    orders = frame(spark, "shop_orders", [order(1, when=dt.datetime(2024, 5, 1))])
+    sold = frame(spark, "order_items", [line(1, 1, 1, 1, "100")])
+    rows = customers.city_yoy_growth(orders, sold, custs, as_of="2025-12-31", keep_lost_cities=True).collect()
+    assert [(r.city, r.pct_growth) for r in rows] == [("Pune", D("-100.00"))]
