@@ -337,3 +337,19 @@ SELECT m.supplier_id, (SELECT MIN(supplier_name) FROM alls WHERE alls.supplier_i
        CAST(SUM(oi.quantity * oi.unit_price) AS DECIMAL(38,2)) AS gross_sales
 FROM oi JOIN m USING (product_id) GROUP BY m.supplier_id ORDER BY 1 NULLS LAST
 """
+
+
+def trim_names(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Strip outer spaces from the named text columns (tabs are left alone)."""
+    return df.withColumns({c: F.trim(F.col(c)) for c in columns})
+
+
+def reset_links(products: DataFrame) -> DataFrame:
+    """Products with category_id and supplier_id cleared (typed NULLs)."""
+    return products.withColumns({"category_id": F.lit(None).cast("bigint"),
+                                 "supplier_id": F.lit(None).cast("bigint")})
+
+
+def count_unmapped(mapped: DataFrame) -> DataFrame:
+    """One row: remaining_nulls, the number of products without a supplier."""
+    return mapped.agg(F.count(F.when(F.col("supplier_id").isNull(), 1)).alias("remaining_nulls"))

@@ -8,7 +8,6 @@ content again, so the supplier list never grows twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cleaning, matching
 from ..schemas import column_names
@@ -37,8 +36,7 @@ def match_products_to_suppliers(spark: SparkSession, root: str) -> DataFrame:
     links = read_snapshot(spark, f"{target}/product_links")
     linked = d.products.join(links.select("product_id", "category_id", "supplier_id"), "product_id")
     write_snapshot(linked, f"{target}/products_linked")
-    write_snapshot(links.agg(F.count(F.when(F.col("supplier_id").isNull(), 1)).alias("remaining_nulls")),
-                   f"{target}/product_links_report")
+    write_snapshot(matching.count_unmapped(links), f"{target}/product_links_report")
     return matching.conform(links, matching.MATCH_COLUMNS)
 
 
@@ -50,8 +48,8 @@ def remap_products_by_prefix(spark: SparkSession, root: str) -> DataFrame:
     write_snapshot(remapped, f"{target}/product_links_by_prefix")
     links = read_snapshot(spark, f"{target}/product_links_by_prefix")
     # The products table itself, with the new links in place of any old ones.
-    write_snapshot(drop_columns(d.products, ["category_id", "supplier_id"]).join(links, "product_id"),
-                   f"{target}/products_remapped")
+    cleared = drop_columns(d.products, ["category_id", "supplier_id"])
+    write_snapshot(cleared.join(links, "product_id"), f"{target}/products_remapped")
     return links
 
 

@@ -96,3 +96,15 @@ def test_reload_returns_accepts_the_nine_column_form(spark):
     out = ingest.reload_returns(spark, root)
     assert out.columns == [c.split(" ")[0] for c in SCHEMAS["product_returns"].split(", ")]
     assert out.count() > 0 and out.where("refund_id IS NOT NULL").count() == 0
+
+
+def test_link_helpers(spark):
+    from storelens.operators import matching
+
+    df = spark.createDataFrame([(1, " Acme ", "x\t"), (2, None, "y")], "product_id bigint, brand string, tag string")
+    trimmed = matching.trim_names(df, ["brand", "tag"]).collect()
+    assert [(r.brand, r.tag) for r in trimmed] == [("Acme", "x\t"), (None, "y")]
+    cleared = matching.reset_links(df)
+    assert cleared.where("category_id IS NULL AND supplier_id IS NULL").count() == 2
+    mapped = spark.createDataFrame([(1, 5), (2, None), (3, None)], "product_id bigint, supplier_id bigint")
+    assert matching.count_unmapped(mapped).collect()[0].remaining_nulls == 2
