@@ -277,3 +277,10 @@ def test_optional_variants_without_fan_out_and_with_lost_cities(spark):
     sold = frame(spark, "order_items", [line(1, 1, 1, 1, "100")])
     rows = customers.city_yoy_growth(orders, sold, custs, as_of="2025-12-31", keep_lost_cities=True).collect()
     assert [(r.city, r.pct_growth) for r in rows] == [("Pune", D("-100.00"))]
+
+
+def test_concentration_of_no_buyers_share_is_zero(spark):
+    orders = frame(spark, "shop_orders", [order(1, 1)])
+    items = frame(spark, "order_items", [line(1, 1, 1, 1, "40")])
+    row = sales.customer_concentration(orders, items, top="0").collect()[0]
+    assert (row.num_customers, row.top_customers, row.revenue_share_pct) == (1, 0, D("0.00"))
