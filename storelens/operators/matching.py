@@ -16,10 +16,11 @@ derived keys, each key keeping its smallest supplier_id:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rows import conform
+from .cumulative import rank_text
 from .sqltext import with_tables
 
 NEW_SUPPLIER_COUNTRY = "India"
@@ -71,11 +72,9 @@ def new_suppliers(brands: DataFrame, suppliers: DataFrame) -> DataFrame:
         .join(names, "_name", "left_anti")
     )
     start = suppliers.agg(F.coalesce(F.max("supplier_id"), F.lit(0)).cast("long").alias("_start"))
-    # Only brands nobody supplies are numbered: a short list, numbered in one
-    # ordered window.
-    rank = F.row_number().over(Window.orderBy("brand"))
-    return todo.crossJoin(F.broadcast(start)).select(
-        (F.col("_start") + rank).cast("long").alias("supplier_id"),
+    ranked = todo.join(rank_text(todo, "brand"), "brand")
+    return ranked.crossJoin(F.broadcast(start)).select(
+        (F.col("_start") + F.col("rank")).cast("long").alias("supplier_id"),
         F.col("_name").alias("supplier_name"),
         F.concat(F.lower(F.replace(F.col("brand"), F.lit(" "), F.lit("_"))),
                  F.lit(NEW_SUPPLIER_EMAIL_DOMAIN)).alias("contact_email"),

@@ -204,3 +204,13 @@ def test_only_bucket_totals_meet_in_one_partition(spark, job):
         # results of a global (keyless) aggregate, one row per task.
         below = lines[i + 1] + lines[i + 2]
         assert "_bucket" in below or "keys=[]" in lines[i + 1]
+
+
+def test_text_ranks_equal_binary_sort(spark):
+    from storelens.operators.cumulative import rank_text
+
+    words = ["zeta", "Zeta", "alpha", "al", "a", "Blue Fox", "blue", "éclair", "", "b c", "alpha"]
+    df = spark.createDataFrame([(w,) for w in words] + [(None,)], "brand string")
+    got = {r.brand: r["rank"] for r in rank_text(df, "brand").collect()}
+    expected = sorted(set(words), key=lambda w: w.encode("utf-8"))
+    assert got == {w: i + 1 for i, w in enumerate(expected)}
