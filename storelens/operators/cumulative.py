@@ -63,16 +63,19 @@ def running_totals_desc(df: DataFrame, value: str, weights: dict[str, Column]) -
     return out.select(*cols)
 
 
-def rank_text(df: DataFrame, column: str, prefix: int = 2) -> DataFrame:
+def rank_text(df: DataFrame, column: str, prefix: int = 2, already_distinct: bool = False) -> DataFrame:
     """Rank the distinct non-NULL values of ``column`` in binary text order, 1, 2, ...
 
     The same bucket idea for text: the first ``prefix`` characters are a key
     that never decreases along the order, so each bucket is a contiguous run
     of values.  Values are numbered inside their bucket and shifted by the
-    count of all earlier buckets (few: one per distinct prefix).
+    count of all earlier buckets (few: one per distinct prefix).  Pass
+    ``already_distinct`` when each value occurs once, to skip a shuffle.
     """
-    values = df.select(column).where(F.col(column).isNotNull()).distinct() \
-        .withColumn("_p", F.substring(F.col(column), 1, prefix))
+    values = df.select(column).where(F.col(column).isNotNull())
+    if not already_distinct:
+        values = values.distinct()
+    values = values.withColumn("_p", F.substring(F.col(column), 1, prefix))
     counts = values.groupBy("_p").agg(F.count("*").alias("_n"))
     earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select("_p", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))

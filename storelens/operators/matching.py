@@ -72,7 +72,8 @@ def new_suppliers(brands: DataFrame, suppliers: DataFrame) -> DataFrame:
         .join(names, "_name", "left_anti")
     )
     start = suppliers.agg(F.coalesce(F.max("supplier_id"), F.lit(0)).cast("long").alias("_start"))
-    ranked = todo.join(rank_text(todo, "brand"), "brand")
+    # ``brands`` is distinct, so ``todo`` is too.
+    ranked = todo.join(rank_text(todo, "brand", already_distinct=True), "brand")
     return ranked.crossJoin(F.broadcast(start)).select(
         (F.col("_start") + F.col("rank")).cast("long").alias("supplier_id"),
         F.col("_name").alias("supplier_name"),
