@@ -8,22 +8,30 @@ from pyspark.sql import functions as F
 from ..schemas import ddl_fields
 
 
-def latest_customer_rows(customers: DataFrame) -> DataFrame:
+def latest_customer_rows(customers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per customer_id: greatest email (NULL lowest), then greatest city.
 
     Remaining ties fall to the other columns in table order, so the pick is
     deterministic.  ``max`` over a struct is a partial aggregate: copies and
     competing rows of one hot id collapse map-side before the shuffle, unlike a
     ``row_number`` window that would sort all of them in one task.
+
+    With ``columns``, only the ordering up to the last wanted column is
+    compared and read.  That gives the same values: rows that tie on that
+    prefix agree on every wanted column.
     """
     others = [c for c in customers.columns if c not in ("customer_id", "email", "city")]
     ordered = ["email", "city", *others]
+    if columns is not None:
+        wanted = [c for c in columns if c != "customer_id"]
+        last = max((ordered.index(c) for c in wanted), default=-1)
+        ordered = ordered[: last + 1]
     picked = customers.groupBy("customer_id").agg(
         F.max(F.struct(*[F.col(c) for c in ordered])).alias("_row")
-    )
-    return picked.select("customer_id", *[F.col(f"_row.{c}").alias(c) for c in ordered]).select(
-        *customers.columns
-    )
+    ) if ordered else customers.select("customer_id").distinct()
+    out = picked.select("customer_id", *[F.col(f"_row.{c}").alias(c) for c in ordered])
+    keep = customers.columns if columns is None else ["customer_id", *[c for c in columns if c != "customer_id"]]
+    return out.select(*keep)
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:

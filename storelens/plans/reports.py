@@ -31,7 +31,7 @@ def preview_table(spark: SparkSession, root: str, n: int | None = 10) -> DataFra
 
 
 def customers_in_city(spark: SparkSession, root: str, city: str = "Pune") -> DataFrame:
-    return catalog.customers_in_city(_data(spark, root).customers, city=city)
+    return catalog.customers_in_city(_data(spark, root).customer_rows("first_name", "last_name", "city"), city=city)
 
 
 def products_above_price(spark: SparkSession, root: str, category: str = "Computers",
@@ -117,37 +117,37 @@ def category_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_with_customer_name(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     d = _data(spark, root)
-    return customers.orders_with_customer_name(d.orders, d.customers, n=n)
+    return customers.orders_with_customer_name(d.orders, d.customer_rows("first_name", "last_name"), n=n)
 
 
 def orders_per_city(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.orders_per_city(d.orders, d.customers)
+    return customers.orders_per_city(d.orders, d.customer_rows("city"))
 
 
 def above_average_spenders(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     d = _data(spark, root)
-    return customers.above_average_spenders(d.orders, d.order_items, d.customers, n=n)
+    return customers.above_average_spenders(d.orders, d.order_items, d.customer_rows("first_name", "last_name"), n=n)
 
 
 def frequent_customers(spark: SparkSession, root: str, more_than: int = 5) -> DataFrame:
     d = _data(spark, root)
-    return customers.frequent_customers(d.customers, d.orders, more_than=more_than)
+    return customers.frequent_customers(d.customer_rows("first_name", "last_name"), d.orders, more_than=more_than)
 
 
 def latest_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.latest_order_per_customer(d.orders, d.customers)
+    return customers.latest_order_per_customer(d.orders, d.customer_rows("first_name", "last_name"))
 
 
 def customer_rfm(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 20) -> DataFrame:
     d = _data(spark, root)
-    return customers.customer_rfm(d.customers, d.orders, d.order_items, as_of=as_of, n=n)
+    return customers.customer_rfm(d.customer_rows("first_name", "last_name"), d.orders, d.order_items, as_of=as_of, n=n)
 
 
 def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.signup_cohorts(d.customers, d.orders)
+    return customers.signup_cohorts(d.customer_rows("signup_at"), d.orders)
 
 
 def churned_customers(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
@@ -156,22 +156,22 @@ def churned_customers(spark: SparkSession, root: str, as_of: str = AS_OF, days:
 
 def repeat_customers(spark: SparkSession, root: str, min_orders: int = 2, n: int = 50) -> DataFrame:
     d = _data(spark, root)
-    return customers.repeat_customers(d.orders, d.customers, min_orders=min_orders, n=n)
+    return customers.repeat_customers(d.orders, d.customer_rows("first_name", "last_name"), min_orders=min_orders, n=n)
 
 
 def frequency_segments(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.frequency_segments(d.customers, d.orders)
+    return customers.frequency_segments(d.customer_rows(), d.orders)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.cohort_retention(d.customers, d.orders)
+    return customers.cohort_retention(d.customer_rows("signup_at"), d.orders)
 
 
 def city_yoy_growth(spark: SparkSession, root: str, as_of: str = YOY_AS_OF, n: int = 20) -> DataFrame:
     d = _data(spark, root)
-    return customers.city_yoy_growth(d.orders, d.order_items, d.customers, as_of=as_of, n=n)
+    return customers.city_yoy_growth(d.orders, d.order_items, d.customer_rows("city"), as_of=as_of, n=n)
 
 
 # Products and returns
@@ -284,4 +284,4 @@ def monthly_category_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def frequency_segments_by_city(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.frequency_segments_by_city(d.customers, d.orders)
+    return customers.frequency_segments_by_city(d.customer_rows("city"), d.orders)

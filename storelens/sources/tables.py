@@ -94,3 +94,7 @@ class RetailData:
     def customers(self) -> DataFrame:
         """One row per customer_id (see module docstring)."""
         return latest_customer_rows(self.raw("customers"))
+
+    def customer_rows(self, *columns: str) -> DataFrame:
+        """The same pick, reading only what the named columns need."""
+        return latest_customer_rows(self.raw("customers"), list(columns))

@@ -214,3 +214,13 @@ def test_text_ranks_equal_binary_sort(spark):
     got = {r.brand: r["rank"] for r in rank_text(df, "brand").collect()}
     expected = sorted(set(words), key=lambda w: w.encode("utf-8"))
     assert got == {w: i + 1 for i, w in enumerate(expected)}
+
+
+@pytest.mark.parametrize("columns", [("first_name", "last_name"), ("city",), ("signup_at",), ()])
+def test_pruned_customer_pick_equals_the_full_pick(spark, columns):
+    d = RetailData(spark, support.data_dir("odd"))
+    full = d.customers.select("customer_id", *columns)
+    pruned = d.customer_rows(*columns)
+    assert support.rows_of_spark(pruned) == support.rows_of_spark(full)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "opted_in_marketing" not in plan
