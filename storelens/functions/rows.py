@@ -30,7 +30,10 @@ def latest_customer_rows(customers: DataFrame, columns: list[str] | None = None)
         F.max(F.struct(*[F.col(c) for c in ordered])).alias("_row")
     ) if ordered else customers.select("customer_id").distinct()
     out = picked.select("customer_id", *[F.col(f"_row.{c}").alias(c) for c in ordered])
-    keep = customers.columns if columns is None else ["customer_id", *[c for c in columns if c != "customer_id"]]
+    if columns is None:
+        keep = customers.columns
+    else:
+        keep = ["customer_id", *[c for c in columns if c != "customer_id"]]
     return out.select(*keep)
 
 

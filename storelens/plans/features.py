@@ -30,7 +30,8 @@ def customer_lifetime_spend_report(spark: SparkSession, root: str, n: int = 10)
     """Write enriched orders and the customer summary; return the top ``n`` by lifetime payments."""
     d = RetailData(spark, root)
     target = dataset_dir(spark, root)
-    enriched = payments.orders_enriched(d.orders, d.payments, d.customer_rows("first_name", "last_name", "email", "city"))
+    buyers = d.customer_rows("first_name", "last_name", "email", "city")
+    enriched = payments.orders_enriched(d.orders, d.payments, buyers)
     write_snapshot(enriched, f"{target}/orders_enriched", cluster_by=["customer_id"])
     summary = payments.customer_summary(read_snapshot(spark, f"{target}/orders_enriched"))
     write_snapshot(summary, f"{target}/customer_summary")
@@ -52,14 +53,16 @@ def customer_net_spend_report(spark: SparkSession, root: str, n: int = 10) -> Da
     target = f"{dataset_dir(spark, root)}/order_net_paid"
     write_snapshot(payments.order_net_paid(d.orders, d.payments, d.refunds), target,
                    cluster_by=["order_id"])
-    return payments.top_customers_net_spend(read_snapshot(spark, target), d.customer_rows("first_name", "last_name", "email", "city"), n=n)
+    buyers = d.customer_rows("first_name", "last_name", "email", "city")
+    return payments.top_customers_net_spend(read_snapshot(spark, target), buyers, n=n)
 
 
 def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
     """Write the customer profile table (one row per customer) and return it."""
     d = RetailData(spark, root)
     target = f"{dataset_dir(spark, root)}/customer_360"
-    profile = customers.customer_360(d.customer_rows("email", "city"), d.orders, d.order_items, d.payments, d.refunds,
+    profile = customers.customer_360(d.customer_rows("email", "city"), d.orders, d.order_items,
+                                     d.payments, d.refunds,
                                      d.returns, as_of=as_of, days=days)
     write_snapshot(profile, target, cluster_by=["customer_id"])
     return read_snapshot(spark, target)

@@ -31,7 +31,8 @@ def preview_table(spark: SparkSession, root: str, n: int | None = 10) -> DataFra
 
 
 def customers_in_city(spark: SparkSession, root: str, city: str = "Pune") -> DataFrame:
-    return catalog.customers_in_city(_data(spark, root).customer_rows("first_name", "last_name", "city"), city=city)
+    rows = _data(spark, root).customer_rows("first_name", "last_name", "city")
+    return catalog.customers_in_city(rows, city=city)
 
 
 def products_above_price(spark: SparkSession, root: str, category: str = "Computers",
@@ -127,12 +128,14 @@ def orders_per_city(spark: SparkSession, root: str) -> DataFrame:
 
 def above_average_spenders(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     d = _data(spark, root)
-    return customers.above_average_spenders(d.orders, d.order_items, d.customer_rows("first_name", "last_name"), n=n)
+    names = d.customer_rows("first_name", "last_name")
+    return customers.above_average_spenders(d.orders, d.order_items, names, n=n)
 
 
 def frequent_customers(spark: SparkSession, root: str, more_than: int = 5) -> DataFrame:
     d = _data(spark, root)
-    return customers.frequent_customers(d.customer_rows("first_name", "last_name"), d.orders, more_than=more_than)
+    names = d.customer_rows("first_name", "last_name")
+    return customers.frequent_customers(names, d.orders, more_than=more_than)
 
 
 def latest_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +145,8 @@ def latest_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 20) -> DataFrame:
     d = _data(spark, root)
-    return customers.customer_rfm(d.customer_rows("first_name", "last_name"), d.orders, d.order_items, as_of=as_of, n=n)
+    names = d.customer_rows("first_name", "last_name")
+    return customers.customer_rfm(names, d.orders, d.order_items, as_of=as_of, n=n)
 
 
 def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +160,8 @@ def churned_customers(spark: SparkSession, root: str, as_of: str = AS_OF, days:
 
 def repeat_customers(spark: SparkSession, root: str, min_orders: int = 2, n: int = 50) -> DataFrame:
     d = _data(spark, root)
-    return customers.repeat_customers(d.orders, d.customer_rows("first_name", "last_name"), min_orders=min_orders, n=n)
+    names = d.customer_rows("first_name", "last_name")
+    return customers.repeat_customers(d.orders, names, min_orders=min_orders, n=n)
 
 
 def frequency_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,8 @@ def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     path = table_path(root, table)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    is_dir = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    is_dir = fs.getFileStatus(hpath).isDirectory()
     reader = spark.readStream.schema(struct_type(table)).option("maxFilesPerTrigger", 1)
     if is_dir:
         return reader.parquet(path)
