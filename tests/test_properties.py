@@ -224,3 +224,12 @@ def test_pruned_customer_pick_equals_the_full_pick(spark, columns):
     assert support.rows_of_spark(pruned) == support.rows_of_spark(full)
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "opted_in_marketing" not in plan
+
+
+def test_running_totals_over_extreme_magnitudes(spark):
+    values = [D("0.01"), D("-0.01"), D("99999999999999999999.99"), D("-99999999999999999999.99"),
+              D("1.00"), D("1.01"), D("0.99"), D("-1.00"), D("0"), D("123456789.12")]
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(22,2)")
+    got = {r.v: r.n_running for r in
+           cumulative.running_totals_desc(df, "v", {"n": F.lit(1)}).collect()}
+    assert got == {v: sum(1 for x in values if x >= v) for v in values}
