@@ -108,3 +108,30 @@ def test_link_helpers(spark):
     assert cleared.where("category_id IS NULL AND supplier_id IS NULL").count() == 2
     mapped = spark.createDataFrame([(1, 5), (2, None), (3, None)], "product_id bigint, supplier_id bigint")
     assert matching.count_unmapped(mapped).collect()[0].remaining_nulls == 2
+
+
+def test_strict_load_fails_and_keeps_the_previous_table(spark):
+    import datetime as dt
+
+    import pytest
+
+    from storelens.operators.quality import ConstraintViolation
+    from storelens.plans import ingest
+    from storelens.schemas import SCHEMAS
+    from storelens.sources.snapshots import dataset_dir, read_snapshot
+
+    t = dt.datetime(2025, 1, 1)
+    good = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "O1", 1, t, "Paid")], SCHEMAS["shop_orders"]).write.parquet(
+        f"{good}/shop_orders.parquet")
+    assert [r.order_id for r in ingest.ingest(spark, good, "shop_orders", strict=True).collect()] == [1]
+
+    bad = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "O1", 1, t, "Paid"), (2, "O2", 1, t, "paid")],
+                          SCHEMAS["shop_orders"]).write.parquet(f"{bad}/shop_orders.parquet")
+    with pytest.raises(ConstraintViolation):
+        ingest.ingest(spark, bad, "shop_orders", strict=True)
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, f"{dataset_dir(spark, bad)}/shop_orders")
+    quarantined = read_snapshot(spark, f"{dataset_dir(spark, bad)}/shop_orders_quarantine").collect()
+    assert [(r.order_id, r.rule, r.column_name) for r in quarantined] == [(2, "domain", "status")]
