@@ -54,3 +54,12 @@ def test_inferred_csv_read_keeps_dates_as_text(spark):
                      "status": "string"}
     assert [r.refunded_at for r in df.orderBy("refund_id").collect()] == \
         ["2024-01-02 10:00:00", "2024-02-03 11:30:00"]
+
+
+def test_strict_audit_fails_on_violations(spark):
+    import pytest
+
+    from storelens.operators.quality import ConstraintViolation
+
+    with pytest.raises(ConstraintViolation):
+        features.constraint_violation_report(spark, support.data_dir("odd"), strict=True)
