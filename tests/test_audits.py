@@ -63,3 +63,19 @@ def test_strict_audit_fails_on_violations(spark):
 
     with pytest.raises(ConstraintViolation):
         features.constraint_violation_report(spark, support.data_dir("odd"), strict=True)
+
+
+def test_layout_keeps_exactly_the_distinct_rows(spark):
+    from storelens.sources.snapshots import current_snapshot, dataset_dir, read_snapshot
+    from storelens.sources.tables import read_table
+
+    root = support.data_dir("sf0.001")
+    features.layout_fact_tables(spark, root)
+    base = f"{dataset_dir(spark, root)}/layout"
+    for table in features.FACT_LAYOUT:
+        written = read_snapshot(spark, f"{base}/{table}")
+        raw = read_table(spark, root, table)
+        cols = raw.columns
+        assert support.rows_of_spark(written.select(*cols)) == support.rows_of_spark(raw.distinct())
+    files = spark.read.parquet(current_snapshot(spark, f"{base}/shop_orders")).inputFiles()
+    assert files and all("order_year=" in f for f in files)
