@@ -135,3 +135,13 @@ def test_strict_load_fails_and_keeps_the_previous_table(spark):
         read_snapshot(spark, f"{dataset_dir(spark, bad)}/shop_orders")
     quarantined = read_snapshot(spark, f"{dataset_dir(spark, bad)}/shop_orders_quarantine").collect()
     assert [(r.order_id, r.rule, r.column_name) for r in quarantined] == [(2, "domain", "status")]
+
+
+def test_command_line_saves_a_result(spark):
+    import support
+    from storelens.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "top")
+    main(["top_products_by_sales", support.data_dir("sf0.001"), "--save", out])
+    saved = spark.read.parquet(out)
+    assert saved.columns == ["product_name", "total_sales"] and saved.count() == 5
