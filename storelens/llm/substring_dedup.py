@@ -213,7 +213,8 @@ def find_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) ->
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                     ["shard", "doc_id", "first", "words"])
 
-    segments = documents.join(places, "doc_id").select("doc_id", "text", "runs").mapInArrow(
+    segments = documents.join(places, documents.doc_id.eqNullSafe(places.doc_id)).select(
+        documents.doc_id, "text", "runs").mapInArrow(
         cut, "shard long, doc_id long, first int, words binary")
     return segments.groupBy("shard").applyInArrow(
         lambda shard: pa.Table.from_pandas(repeated_ranges(shard, window), preserve_index=False),
@@ -257,7 +258,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, i
                      pa.array((b" ".join(k).decode() for k in kept), pa.string())],
                     ["doc_id", "n_words", "n_removed", "text"])
 
-    return source.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
+    # Both joins of the texts compare ids alike, so the texts are shuffled once and used twice.
+    return source.join(ranges, source.doc_id.eqNullSafe(ranges.doc_id), "left").select(
+        source.doc_id, "text", "ranges").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, text string")
 
 
