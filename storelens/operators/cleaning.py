@@ -129,13 +129,16 @@ def standardize_types(df: DataFrame, timestamps: tuple[str, ...] = (), money: tu
                       money_type: str = "decimal(12,2)") -> DataFrame:
     """Parse text columns into types; values that do not parse become NULL.
 
-    ``timestamps`` are read as timestamp_ntz; ``money`` columns drop currency
-    marks, spaces and thousands separators before becoming decimals.
+    ``timestamps`` are read as timestamp_ntz; ``money`` columns become the
+    decimal of the first number in the text, whatever currency mark stands
+    around it; separators between digit groups are ignored.
     """
     out = df
     for c in timestamps:
         out = out.withColumn(c, F.col(c).cast("string").try_cast("timestamp_ntz"))
     for c in money:
-        cleaned = F.regexp_replace(F.col(c).cast("string"), r"[^0-9.\-]", "")
-        out = out.withColumn(c, F.when(cleaned != "", cleaned).try_cast(money_type))
+        text = F.col(c).cast("string")
+        number = F.regexp_replace(F.regexp_extract(text, r"\d[\d,]*(\.\d+)?|(?<![A-Za-z])\.\d+", 0), ",", "")
+        sign = F.when(text.rlike(r"^[^0-9]*-"), "-").otherwise("")
+        out = out.withColumn(c, F.when(number != "", F.concat(sign, number)).try_cast(money_type))
     return out

@@ -37,7 +37,8 @@ def carrier_delivery_days(shipments: DataFrame) -> DataFrame:
     """
     done = shipments.where(F.col("shipped_at").isNotNull() & F.col("delivered_at").isNotNull())
     micros = F.timestamp_diff("MICROSECOND", F.col("shipped_at"), F.col("delivered_at"))
-    out = done.groupBy("carrier").agg(F.sum(micros).alias("_us"), F.count("*").alias("_n")).select(
+    out = done.groupBy("carrier").agg(F.sum(micros.cast("decimal(20,0)")).alias("_us"),
+                                      F.count("*").cast("decimal(18,0)").alias("_n")).select(
         "carrier",
         round_ratio(F.col("_us"), F.col("_n") * F.lit(_MICROS_PER_DAY), num_scale=0, den_scale=0)
         .alias("avg_delivery_days"),

@@ -257,12 +257,12 @@ def supplier_by_prefix(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     plain_map = plain.join(by_prefix, plain["_b"] == by_prefix["_key"], "left").select(
         "brand", F.col("_sid").alias("supplier_id"))
 
-    # Only brands holding a wildcard need a pattern join.  They are few, so
-    # they are the broadcast side and the supplier list streams past them.
+    # Only brands holding a wildcard need a pattern join.  LIKE accepts a
+    # backslash only before a wildcard or another backslash, so others go.
     names = suppliers.select("supplier_id", name.alias("_name"))
-    pattern = F.concat(F.col("_b"), F.lit("%"))
+    pattern = F.concat(F.regexp_replace("_b", r"(\\[%_\\])|\\", "$1"), F.lit("%"))
     matches = (
-        names.join(F.broadcast(wild.select("brand", "_b")), F.like(F.col("_name"), pattern))
+        names.join(wild.select("brand", "_b"), F.like(F.col("_name"), pattern))
         .groupBy("brand").agg(F.min("supplier_id").alias("supplier_id"))
     )
     wild_map = wild.select("brand").join(matches, "brand", "left")

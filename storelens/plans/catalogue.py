@@ -34,7 +34,8 @@ def match_products_to_suppliers(spark: SparkSession, root: str) -> DataFrame:
     write_snapshot(d.suppliers.unionByName(created), f"{target}/suppliers_matched")
     write_snapshot(mapped, f"{target}/product_links")
     links = read_snapshot(spark, f"{target}/product_links")
-    linked = d.products.join(links.select("product_id", "category_id", "supplier_id"), "product_id")
+    unlinked = drop_columns(d.products, ["category_id", "supplier_id"])
+    linked = unlinked.join(links.select("product_id", "category_id", "supplier_id"), "product_id")
     write_snapshot(linked, f"{target}/products_linked")
     write_snapshot(matching.count_unmapped(links), f"{target}/product_links_report")
     return matching.conform(links, matching.MATCH_COLUMNS)
@@ -54,20 +55,14 @@ def remap_products_by_prefix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_mapping_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Drop category_id and supplier_id from the linked products table and verify.
+    """Write the products table without category_id and supplier_id and verify.
 
-    Reads the linked products snapshot (written by the matching job, which
-    runs first if there is none), rewrites it without the two link columns
-    and checks that the written table lists neither.
+    Reads the products extract as it is now, with or without the two link
+    columns, and checks that the written table lists neither.
     """
     target = dataset_dir(spark, root)
-    try:
-        linked = read_snapshot(spark, f"{target}/products_linked")
-    except FileNotFoundError:
-        match_products_to_suppliers(spark, root)
-        linked = read_snapshot(spark, f"{target}/products_linked")
     links = ["category_id", "supplier_id"]
-    write_snapshot(drop_columns(linked, links), f"{target}/products")
+    write_snapshot(drop_columns(RetailData(spark, root).products, links), f"{target}/products")
     left = [r.column_name for r in columns_present(spark, f"{target}/products", links).collect()]
     if left:
         raise RuntimeError(f"products still lists {left}")

@@ -49,7 +49,7 @@ def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     is_dir = fs.getFileStatus(hpath).isDirectory()
-    reader = spark.readStream.schema(struct_type(table)).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(struct_type(table))
     if is_dir:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
@@ -64,11 +64,11 @@ def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
     out = dataset_dir(spark, root)
     base = checkpoint_dir(spark) or f"{out}/_checkpoints"
     tag = hashlib.sha1(out.encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/storelens-{tag}-{_generation(spark, out)}/{name}"
+    return f"{base.rstrip('/')}/storelens-{tag}-{_generation(spark, f'{out}/stream')}/{name}"
 
 
-def _generation(spark: SparkSession, out: str) -> str:
-    """Id of the current output folder, stored in it as ``_GENERATION``.
+def _generation(spark: SparkSession, folder: str) -> str:
+    """Id of a folder's current contents, stored in it as ``_GENERATION``.
 
     If the output is removed while the shared checkpoint folder survives, the
     next run gets a new id and so a fresh checkpoint, and it rebuilds the
@@ -76,7 +76,7 @@ def _generation(spark: SparkSession, out: str) -> str:
     matches any output.
     """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{out}/stream/_GENERATION")
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_GENERATION")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         stream = fs.create(path, False)
@@ -100,9 +100,12 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def land_batch(batch: DataFrame, landing: str, batch_id: int) -> None:
+def land_batch(batch: DataFrame, landing: str, batch_id: str) -> None:
     """Write one micro-batch's distinct rows under ``landing/batch_id=<id>`` once.
 
+    Batch numbers restart with every new checkpoint folder, so the id names
+    the checkpoint as well as the number.
+
     Each attempt writes a fresh folder, and a batch with a committed attempt
     is skipped, so nothing is ever overwritten.  An attempt cut short before
     its commit can leave a subset of the batch's rows beside a later complete
@@ -126,15 +129,17 @@ def stream_ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
     target = f"{dataset_dir(spark, root)}/stream"
     landing = f"{target}/_landing/{table}"
     columns = [n for n, _ in ddl_fields(SCHEMAS[table])]
+    checkpoint = _checkpoint(spark, root, f"ingest_{table}")
+    progress = _generation(spark, checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, landing, batch_id)
+        land_batch(batch, landing, f"{progress}-{batch_id}")
         landed = batch.sparkSession.read.parquet(landing).select(*columns)
         load_table(batch.sparkSession, typed(landed, table), table, target, raw_rows=landed)
 
     query = (
         _stream(spark, root, table).writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", _checkpoint(spark, root, f"ingest_{table}"))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     _run(query)
@@ -181,11 +186,13 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     orders_landing = f"{target}/_landing/daily_orders"
     lines_landing = f"{target}/_landing/daily_lines"
     daily_dir = f"{target}/daily_revenue"
+    checkpoint = _checkpoint(spark, root, "daily_revenue")
+    progress = _generation(spark, checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        land_batch(batch.where(F.col("_source") == "orders").select(*_ORDER_COLS), orders_landing, batch_id)
-        land_batch(batch.where(F.col("_source") == "lines").select(*_LINE_COLS), lines_landing, batch_id)
+        land_batch(batch.where(F.col("_source") == "orders").select(*_ORDER_COLS), orders_landing, f"{progress}-{batch_id}")
+        land_batch(batch.where(F.col("_source") == "lines").select(*_LINE_COLS), lines_landing, f"{progress}-{batch_id}")
         orders = s.read.parquet(orders_landing).select(*_ORDER_COLS)
         lines = s.read.parquet(lines_landing).select(*_LINE_COLS)
         # Days touched by this batch: days of its orders and of the orders of its lines.
@@ -208,7 +215,7 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     lines_stream = _as_union(_stream(spark, root, "order_items"), "lines", "order_items")
     query = (
         orders_stream.unionByName(lines_stream).writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", _checkpoint(spark, root, "daily_revenue"))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     _run(query)
