@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, matching
+from ..operators import cleaning, matching, sales_sheet
 from ..schemas import column_names
 from ..sources.snapshots import (columns_present, dataset_dir, drop_columns, read_snapshot,
                                  write_snapshot)
@@ -114,3 +114,11 @@ def clean_and_standardize_products(spark: SparkSession, root: str) -> DataFrame:
 DROP_MAPPING_COLUMNS_SQL = """
 SELECT DISTINCT * FROM products ORDER BY product_id
 """
+
+
+def standardize_sales_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Write the hand-typed counter sales as typed rows and return them."""
+    d = RetailData(spark, root)
+    target = f"{dataset_dir(spark, root)}/counter_sales"
+    write_snapshot(sales_sheet.standardize_sales_sheet(d.raw("sales_sheet"), d.categories), target)
+    return read_snapshot(spark, target)
