@@ -32,7 +32,7 @@ def customer_lifetime_spend_report(spark: SparkSession, root: str, n: int = 10)
     target = dataset_dir(spark, root)
     buyers = d.customer_rows("first_name", "last_name", "email", "city")
     enriched = payments.orders_enriched(d.orders, d.payments, buyers)
-    write_snapshot(enriched, f"{target}/orders_enriched", cluster_by=["customer_id"])
+    write_snapshot(enriched, f"{target}/orders_enriched", cluster_by=["order_id"])
     summary = payments.customer_summary(read_snapshot(spark, f"{target}/orders_enriched"))
     write_snapshot(summary, f"{target}/customer_summary")
     written = read_snapshot(spark, f"{target}/customer_summary")
