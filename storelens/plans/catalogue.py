@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, matching, sales_sheet
-from ..schemas import column_names
-from ..sources.snapshots import (columns_present, dataset_dir, drop_columns, read_snapshot,
-                                 write_snapshot)
+from ..operators.sqltext import accepted_rows_sql
+from ..schemas import SCHEMAS, column_names
+from ..sources.snapshots import (add_columns, columns_present, create_table, dataset_dir, drop_columns,
+                                 read_snapshot, truncate_table, write_snapshot)
 from ..sources.tables import RetailData
+from .ingest import ingest_products
 
 
 def _match(spark: SparkSession, root: str):
@@ -122,3 +124,23 @@ def standardize_sales_sheet(spark: SparkSession, root: str) -> DataFrame:
     target = f"{dataset_dir(spark, root)}/counter_sales"
     write_snapshot(sales_sheet.standardize_sales_sheet(d.raw("sales_sheet"), d.categories), target)
     return read_snapshot(spark, target)
+
+
+def rebuild_products_table(spark: SparkSession, root: str) -> DataFrame:
+    """Set up the products table for linking: accepted products with empty link columns.
+
+    The table is created if missing and emptied, so no earlier row or link
+    stays, even if the load that follows fails.
+    """
+    target = f"{dataset_dir(spark, root)}/products"
+    create_table(spark, target, SCHEMAS["products"])
+    truncate_table(spark, target)
+    accepted = ingest_products(spark, root)
+    write_snapshot(add_columns(accepted, {"category_id": "bigint", "supplier_id": "bigint"}), target)
+    return read_snapshot(spark, target)
+
+
+REBUILD_PRODUCTS_TABLE_SQL = f"""
+SELECT *, CAST(NULL AS BIGINT) AS category_id, CAST(NULL AS BIGINT) AS supplier_id
+FROM ({accepted_rows_sql("products", column_names("products"))})
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import customers, payments, quality, sales
+from ..operators import clusters, customers, identities, payments, quality, sales
 from ..operators.quality import ConstraintViolation
 from ..schemas import TABLE_NAMES
 from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
@@ -31,7 +31,7 @@ def customer_lifetime_spend_report(spark: SparkSession, root: str, n: int = 10)
     d = RetailData(spark, root)
     target = dataset_dir(spark, root)
     buyers = d.customer_rows("first_name", "last_name", "email", "city")
-    enriched = payments.orders_enriched(d.orders, d.payments, buyers)
+    enriched = payments.orders_enriched(d.orders, d.by_order("payments"), buyers)
     write_snapshot(enriched, f"{target}/orders_enriched", cluster_by=["order_id"])
     summary = payments.customer_summary(read_snapshot(spark, f"{target}/orders_enriched"))
     write_snapshot(summary, f"{target}/customer_summary")
@@ -51,7 +51,7 @@ def customer_net_spend_report(spark: SparkSession, root: str, n: int = 10) -> Da
     """Write per-order net payments; return the top ``n`` customers by net spend."""
     d = RetailData(spark, root)
     target = f"{dataset_dir(spark, root)}/order_net_paid"
-    write_snapshot(payments.order_net_paid(d.orders, d.payments, d.refunds), target,
+    write_snapshot(payments.order_net_paid(d.orders, d.by_order("payments"), d.refunds), target,
                    cluster_by=["order_id"])
     buyers = d.customer_rows("first_name", "last_name", "email", "city")
     return payments.top_customers_net_spend(read_snapshot(spark, target), buyers, n=n)
@@ -68,6 +68,28 @@ def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF, days: int =
     return read_snapshot(spark, target)
 
 
+def build_sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide sales table, one row per order line, and return it."""
+    d = RetailData(spark, root)
+    target = f"{dataset_dir(spark, root)}/sales"
+    write_snapshot(sales.sales_table(d.order_items, d.orders, d.customer_rows("city"), d.products), target)
+    return read_snapshot(spark, target)
+
+
+def customer_clusters(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Write each buyer's recency, frequency and spend; group the buyers into five clusters."""
+    d = RetailData(spark, root)
+    target = f"{dataset_dir(spark, root)}/customer_measures"
+    names = d.customer_rows("first_name", "last_name")
+    write_snapshot(customers.customer_rfm(names, d.orders, d.order_items, as_of=as_of, n=None), target)
+    return clusters.customer_clusters(read_snapshot(spark, target))
+
+
+def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer_id with the person it belongs to."""
+    return identities.resolve_customer_identities(read_table(spark, root, "customers"))
+
+
 # Fact tables and how they are laid out for date filters and order joins.
 FACT_LAYOUT = {
     "shop_orders": {"partition_by": ["order_year"], "cluster_by": ["order_id"]},

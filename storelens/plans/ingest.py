@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import ConstraintViolation, apply_defaults, flag_rows, split_valid
+from ..operators.returns_csv import parse_returns, returns_by_id
 from ..operators.sqltext import accepted_rows_sql
 from ..schemas import RULES, SCHEMAS, column_names, ddl_fields
 from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
@@ -137,6 +138,29 @@ def reload_returns(spark: SparkSession, root: str) -> DataFrame:
     return ingest(spark, root, "product_returns")
 
 
+def load_returns_csv(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Replace the returns table by the returns delivered as CSV text.
+
+    Records that cannot be loaded, and those whose return_id stands on
+    differing records, go to ``returns_csv_rejected`` with their text and the
+    reason.  With ``strict`` any of them stops the load and the returns table
+    stays as it was.
+    """
+    target = dataset_dir(spark, root)
+    write_snapshot(parse_returns(read_table(spark, root, "returns_csv")), f"{target}/_staging/returns_csv")
+    parsed = read_snapshot(spark, f"{target}/_staging/returns_csv")
+    by_id = returns_by_id(parsed)
+    differing = by_id.where("_differ").select("return_id")
+    clashes = parsed.where("reason_rejected is null").join(differing, "return_id", "left_semi")
+    rejected = parsed.where("reason_rejected is not null").select("line_id", "record", "reason_rejected").unionByName(
+        clashes.select("line_id", "record", F.lit("return_id on differing records").alias("reason_rejected")))
+    write_snapshot(rejected, f"{target}/returns_csv_rejected")
+    if strict and read_snapshot(spark, f"{target}/returns_csv_rejected").take(1):
+        raise ConstraintViolation("returns_csv: records rejected; see returns_csv_rejected")
+    write_snapshot(by_id.where("not _differ").drop("_differ"), f"{target}/product_returns")
+    return read_snapshot(spark, f"{target}/product_returns")
+
+
 
 def _accepted_sql(table: str) -> str:
     return accepted_rows_sql(table, column_names(table))

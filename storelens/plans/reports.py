@@ -2,14 +2,20 @@
 
 Each function reads the extracts under ``root``, removes repeated rows and
 returns the analysis as a lazy DataFrame; nothing is collected here.
-Parameters default to the values the reports are usually run with.
+Parameters default to the values the reports are usually run with.  Reports
+that take only a maximum or distinct values of the orders read them with their
+repeats, which cannot change the answer.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import approx, catalog, customers, fulfilment, payments, products, sales
+from ..operators import (approx, baskets, catalog, customers, forecast, fulfilment, payments, products,
+                         sales)
 from ..sources.tables import RetailData
 
 # Reporting date of the customer and churn reports.
@@ -37,7 +43,9 @@ def customers_in_city(spark: SparkSession, root: str, city: str = "Pune") -> Dat
 
 def products_above_price(spark: SparkSession, root: str, category: str = "Computers",
                          price: int = 50000) -> DataFrame:
-    return catalog.products_above_price(_data(spark, root).products, category=category, price=price)
+    wanted = (F.col("category") == category) & (F.col("unit_price") > F.lit(Decimal(str(price))))
+    rows = _data(spark, root).clean("products", where=wanted)
+    return catalog.products_above_price(rows, category=category, price=price)
 
 
 def recent_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -45,7 +53,8 @@ def recent_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def orders_with_status(spark: SparkSession, root: str, status: str = "Cancelled") -> DataFrame:
-    return catalog.orders_with_status(_data(spark, root).orders, status=status)
+    rows = _data(spark, root).clean("shop_orders", where=F.col("status") == status)
+    return catalog.orders_with_status(rows, status=status)
 
 
 def distinct_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +149,7 @@ def frequent_customers(spark: SparkSession, root: str, more_than: int = 5) -> Da
 
 def latest_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.latest_order_per_customer(d.orders, d.customer_rows("first_name", "last_name"))
+    return customers.latest_order_per_customer(d.raw("shop_orders"), d.customer_rows("first_name", "last_name"))
 
 
 def customer_rfm(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 20) -> DataFrame:
@@ -151,11 +160,11 @@ def customer_rfm(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 20
 
 def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.signup_cohorts(d.customer_rows("signup_at"), d.orders)
+    return customers.signup_cohorts(d.customer_rows("signup_at"), d.raw("shop_orders"))
 
 
 def churned_customers(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
-    return customers.churned_customers(_data(spark, root).orders, as_of=as_of, days=days)
+    return customers.churned_customers(_data(spark, root).raw("shop_orders"), as_of=as_of, days=days)
 
 
 def repeat_customers(spark: SparkSession, root: str, min_orders: int = 2, n: int = 50) -> DataFrame:
@@ -171,7 +180,7 @@ def frequency_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return customers.cohort_retention(d.customer_rows("signup_at"), d.orders)
+    return customers.cohort_retention(d.customer_rows("signup_at"), d.raw("shop_orders"))
 
 
 def city_yoy_growth(spark: SparkSession, root: str, as_of: str = YOY_AS_OF, n: int = 20) -> DataFrame:
@@ -211,7 +220,7 @@ def refunds_by_method(spark: SparkSession, root: str) -> DataFrame:
 
 def cod_refund_rate(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return payments.cod_refund_rate(d.payments, d.refunds)
+    return payments.cod_refund_rate(d.clean("payments", where=F.col("method") == "COD"), d.refunds)
 
 
 def payment_totals_by_method(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +234,7 @@ def avg_payment_by_order_status(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return payments.payment_reconciliation(d.orders, d.order_items, d.payments)
+    return payments.payment_reconciliation(d.orders, d.order_items, d.by_order("payments"))
 
 
 # Fulfilment
@@ -251,8 +260,8 @@ def order_lifecycle_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_business_summary(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
-    return fulfilment.monthly_business_summary(d.orders, d.order_items, d.payments, d.refunds,
-                                               d.returns)
+    return fulfilment.monthly_business_summary(d.orders, d.order_items, d.by_order("payments"), d.refunds,
+                                               d.by_order("product_returns"))
 
 
 # Approximate answers
@@ -290,3 +299,13 @@ def monthly_category_sales(spark: SparkSession, root: str) -> DataFrame:
 def frequency_segments_by_city(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     return customers.frequency_segments_by_city(d.customer_rows("city"), d.orders)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    # The pairing takes distinct products per order, so repeated lines do no harm.
+    return baskets.products_bought_together(_data(spark, root).raw("order_items"))
+
+
+def forecast_monthly_revenue(spark: SparkSession, root: str, cutoff: str = "2025-01-01") -> DataFrame:
+    d = _data(spark, root)
+    return forecast.forecast_monthly_revenue(d.orders, d.order_items, cutoff=cutoff)

@@ -8,8 +8,10 @@ shared folders a job writes to from the session's own settings.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "storelens.output.dir"
@@ -63,3 +65,26 @@ def output_dir(spark: SparkSession) -> str:
     if value:
         return value.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate files that all executors share.
+
+    The cluster names it in ``spark.checkpoint.dir``.  Only a single-machine
+    session without that setting gets a folder of its own.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_CONF, None)
+        if folder is None:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from files in the shared folder."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

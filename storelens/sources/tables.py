@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..functions.rows import latest_customer_rows
 from ..schemas import KEYS, TABLE_NAMES
@@ -51,8 +51,22 @@ class RetailData:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def clean(self, name: str) -> DataFrame:
-        return distinct_by_key(self.raw(name), name)
+    def clean(self, name: str, where: Column | None = None) -> DataFrame:
+        """The extract without repeats; ``where`` filters first, so it reaches the scan.
+
+        Rows with equal keys are copies, so a filter keeps all or none of them.
+        """
+        rows = self.raw(name)
+        return distinct_by_key(rows if where is None else rows.where(where), name)
+
+    def by_order(self, name: str) -> DataFrame:
+        """The extract without repeats, partitioned by order_id.
+
+        One shuffle then serves the repeats, a grouping by order and a join on
+        the order; copies agree on order_id, so naming it in the key changes nothing.
+        """
+        key = dict.fromkeys(["order_id", *KEYS[name]])
+        return self.raw(name).repartition("order_id").dropDuplicates(list(key))
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -72,7 +86,7 @@ class RetailData:
 
     @property
     def order_items(self) -> DataFrame:
-        return self.clean("order_items")
+        return self.by_order("order_items")
 
     @property
     def payments(self) -> DataFrame:
@@ -84,7 +98,8 @@ class RetailData:
 
     @property
     def refunds(self) -> DataFrame:
-        return self.clean("refunds")
+        """Refunds are delivered without repeats."""
+        return self.raw("refunds")
 
     @property
     def returns(self) -> DataFrame:
