@@ -13,10 +13,6 @@ def month_start(col: Column | str) -> Column:
     return F.trunc(F.to_date(col), "month")
 
 
-def year_start(col: Column | str) -> Column:
-    return F.trunc(F.to_date(col), "year")
-
-
 def as_date(value: str | dt.date | None) -> dt.date:
     """Parse an ``as_of`` parameter; None means today."""
     if value is None:
@@ -40,8 +36,3 @@ def midnight(day: dt.date) -> Column:
 def churn_cutoff(as_of: str | dt.date | None, days: int) -> Column:
     """Midnight starting the day ``as_of`` minus ``days``."""
     return midnight(as_date(as_of) - dt.timedelta(days=days))
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", start, end)

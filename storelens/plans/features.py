@@ -93,7 +93,7 @@ def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
 # Fact tables and how they are laid out for date filters and order joins.
 FACT_LAYOUT = {
     "shop_orders": {"partition_by": ["order_year"], "cluster_by": ["order_id"]},
-    "order_items": {"cluster_by": ["order_id"], "sort_by": ["order_id", "product_id"]},
+    "order_items": {"cluster_by": ["order_id"], "sort_by": ["product_id"]},
     "payments": {"cluster_by": ["order_id"]},
     "shipments": {"cluster_by": ["order_id"]},
     "refunds": {"cluster_by": ["order_id"]},
@@ -105,8 +105,9 @@ def layout_fact_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the six order tables in their layout; return the orders as written.
 
     Orders are partitioned by order year (date filters prune folders) and
-    every table is hash-clustered by order_id with sorted files, so order
-    joins read matching key ranges and Parquet statistics skip row groups.
+    every table is hash-clustered by order_id with sorted files: by order_id,
+    so a look-up of an order skips row groups, and order_items by product_id,
+    so a look-up of a product does.
     Contents never change: each table holds exactly its distinct rows.
     """
     target = f"{dataset_dir(spark, root)}/layout"

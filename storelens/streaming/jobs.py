@@ -7,12 +7,11 @@ storage (``spark.checkpoint.dir`` when the cluster names one), so a job that
 is stopped resumes from the last committed batch without loss and without
 counting anything twice.
 
-* Ingest lands each micro-batch once in a raw landing table (one folder per
-  batch id; a replayed batch whose folder is complete is skipped), then
-  re-validates the landed rows with the strict load of ``plans.ingest`` and
-  switches the table snapshot.  Uniqueness rules look across batches (an
-  order code reused by a later order rejects both rows), so validation needs
-  all landed rows; the landing makes that a plain batch read.
+* Ingest appends one folder of checked rows per micro-batch and rewrites
+  nothing.  Uniqueness rules reach across batches, so a batch is checked
+  together with the earlier rows that share a key or a unique value with it.
+  A row can only lose its place by later rows, never win it back, so such
+  rows are appended again as rejected, which takes their keys off the table.
 * Daily revenue lands order headers and lines as they come (a line may
   arrive long before or after its order) and recomputes only the days that
   the batch touches, then merges them into the daily table.
@@ -30,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import line_total, money_sum
+from ..operators.quality import flag_rows, split_valid
 from ..operators.sqltext import LINE_TOTAL, with_tables
-from ..plans.ingest import load_table, typed
-from ..schemas import SCHEMAS, ddl_fields, struct_type
+from ..plans.ingest import typed
+from ..schemas import RULES, SCHEMAS, column_names, ddl_fields, struct_type
 from ..session import checkpoint_dir
 from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
 from ..sources.tables import table_path
@@ -91,13 +91,12 @@ def _generation(spark: SparkSession, folder: str) -> str:
         reader.close()
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """True when some attempt under ``path`` was committed (has a _SUCCESS marker)."""
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that Spark has finished writing (they hold _SUCCESS)."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getParent().toString() for found in fs.globStatus(path) or []]
 
 
 def land_batch(batch: DataFrame, landing: str, batch_id: str) -> None:
@@ -113,7 +112,7 @@ def land_batch(batch: DataFrame, landing: str, batch_id: str) -> None:
     never count twice.
     """
     path = f"{landing}/batch_id={batch_id}"
-    if _complete(batch.sparkSession, path):
+    if _committed(batch.sparkSession, f"{path}/*"):
         return
     batch.distinct().write.mode("errorifexists").parquet(f"{path}/attempt={uuid.uuid4().hex}")
 
@@ -124,18 +123,56 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _checked_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """All rows that ingest has checked so far: the table's columns, ``_broken`` and ``_known``."""
+    folders = _committed(spark, f"{dataset_dir(spark, root)}/stream/{table}/batch_id=*/attempt=*")
+    schema = f"{SCHEMAS[table]}, _broken array<struct<rule string, column_name string>>, _known boolean"
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def check_batch(batch: DataFrame, earlier: DataFrame, table: str) -> DataFrame:
+    """The batch's distinct rows and the earlier rows it touches, with the rules they break.
+
+    ``_known`` marks keys that an earlier batch delivered.  Earlier rows that
+    share nothing with the batch keep their standing and are not read again
+    beyond the columns compared.
+    """
+    rules = RULES[table]
+    touched = None
+    for columns in (list(rules.key), *([c] for c in rules.unique)):
+        shared = earlier.join(batch.select(*columns).distinct(), columns, "left_semi").select(*batch.columns)
+        touched = shared if touched is None else touched.unionByName(shared)
+    known = touched.select(*rules.key).distinct().withColumn("_known", F.lit(True))
+    return flag_rows(batch.unionByName(touched), rules).join(known, list(rules.key), "left").select(
+        *batch.columns, "_broken", F.coalesce("_known", F.lit(False)).alias("_known"))
+
+
+def ingested_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The table as ingested so far: accepted rows whose key no later row has spoilt."""
+    key = list(RULES[table].key)
+    checked = _checked_rows(spark, root, table)
+    spoilt = checked.where(F.col("_known") & (F.size("_broken") > 0)).select(*key).distinct()
+    accepted = checked.where(~F.col("_known") & (F.size("_broken") == 0))
+    return accepted.join(spoilt, key, "left_anti").select(*column_names(table))
+
+
+def quarantined_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rows that ingest has rejected so far, one row per rule they break."""
+    return split_valid(_checked_rows(spark, root, table).drop("_known"))[1].distinct()
+
+
 def stream_ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Continuously ingest ``table``: land batches, re-validate, switch the table snapshot."""
-    target = f"{dataset_dir(spark, root)}/stream"
-    landing = f"{target}/_landing/{table}"
-    columns = [n for n, _ in ddl_fields(SCHEMAS[table])]
+    """Continuously ingest ``table``: check each batch, append it, return the table."""
+    target = f"{dataset_dir(spark, root)}/stream/{table}"
     checkpoint = _checkpoint(spark, root, f"ingest_{table}")
     progress = _generation(spark, checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, landing, f"{progress}-{batch_id}")
-        landed = batch.sparkSession.read.parquet(landing).select(*columns)
-        load_table(batch.sparkSession, typed(landed, table), table, target, raw_rows=landed)
+        path = f"{target}/batch_id={progress}-{batch_id}"
+        if _committed(batch.sparkSession, f"{path}/attempt=*"):
+            return  # a replay of a batch that was written before the stop
+        earlier = _checked_rows(batch.sparkSession, root, table)
+        check_batch(typed(batch, table), earlier, table).write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
 
     query = (
         _stream(spark, root, table).writeStream.foreachBatch(per_batch)
@@ -143,7 +180,7 @@ def stream_ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
         .trigger(availableNow=True).start()
     )
     _run(query)
-    return read_snapshot(spark, f"{target}/{table}").select(*columns)
+    return ingested_rows(spark, root, table)
 
 
 def stream_ingest_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,26 @@ def test_ingest_resumes_and_counts_repeats_once(spark):
     assert sorted(r.order_id for r in jobs.stream_ingest_orders(spark, root).collect()) == [1, 5]
 
 
+def test_ingest_writes_in_line_with_rows_received(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime(2025, 3, 1, 9, 0)
+    for k in range(4):
+        # Each delivery brings five new orders and spoils the first of the delivery before.
+        rows = [(10 * k + i, f"O{10 * k + i}", 1, t, "Paid") for i in range(5)]
+        rows += [(10 * k - 10, "changed", 1, t, "Paid")] if k else []
+        _orders(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/shop_orders.parquet")
+        # Progress kept in a new folder reads everything again, and loses and doubles nothing.
+        if k == 2:
+            folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            monkeypatch.setattr(jobs, "checkpoint_dir", lambda session: folder)
+        got = sorted(r.order_id for r in jobs.stream_ingest_orders(spark, root).collect())
+        assert got == [10 * j + i for j in range(k + 1) for i in range(5) if i or j == k]
+        if k == 1:
+            assert jobs._checked_rows(spark, root, "shop_orders").count() == 5 + 5 + 2
+    spoilt = {r.order_id for r in jobs.quarantined_rows(spark, root, "shop_orders").collect()}
+    assert spoilt == {0, 10, 20}
+
+
 def test_daily_revenue_joins_lines_arriving_before_and_after_orders(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     day = dt.datetime(2025, 3, 1, 9, 0)
