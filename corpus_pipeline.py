@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import exact_dedup, language_id, phrase_index, piece_encoding, simhash
-from storelens.llm.common import read_table, shared_folder, tokenizer_path
+from storelens.llm.common import read_table, tokenizer_path
+from storelens.session import shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

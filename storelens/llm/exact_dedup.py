@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import checkpointed, read_table
+from storelens.llm.common import read_table
+from storelens.session import checkpointed
 
 RUNS = 64
 FAN_IN = 4

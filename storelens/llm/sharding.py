@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.common import checkpointed, read_table
+from storelens.llm.common import read_table
+from storelens.session import checkpointed
 
 RECORD_OVERHEAD = 16
 ROWS_PER_RANGE = 500_000

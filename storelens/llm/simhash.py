@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import checkpointed, read_table
-from storelens.llm.components import connected_components
+from storelens.functions.graphs import connected_components
+from storelens.llm.common import read_table
+from storelens.session import checkpointed
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
