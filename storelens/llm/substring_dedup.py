@@ -2,8 +2,10 @@
 
 Windows of text that could repeat are dealt to shards by content: the smallest
 hash of the short word sequences inside a window decides, so equal windows
-always meet.  Only windows whose hash occurs in several documents travel.
-Each shard keeps its text as an FM-index, a Burrows-Wheeler transform in a
+always meet.  Only windows whose hash occurs in several documents travel, and
+of equal stretches only those of the first document: a stream through the index
+would find the same for every copy, so one answers for all, and a passage that
+fills a third of the corpus stays small.  Each shard keeps its text as an FM-index, a Burrows-Wheeler transform in a
 wavelet matrix with packed bits, and streams its documents backwards through
 it.  Backward search gives the matching statistics, cut at the threshold, and
 with them the first document that holds each window.
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,27 +62,39 @@ def window_keys(words: list[bytes], window: int = WINDOW_WORDS) -> np.ndarray:
 
 
 def stretches(documents: DataFrame, window: int) -> DataFrame:
-    """Runs of windows with one key: (key, doc_id, first, last), by number of the first word."""
+    """Runs of windows with one key: (key, doc_id, first, last, digest).
+
+    ``first`` and ``last`` number the first words of the windows; ``digest``
+    is that of all words the windows cover.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)):
-                keys = window_keys(words_of(text.as_py()), window)
+                words = words_of(text.as_py())
+                keys = window_keys(words, window)
                 if len(keys):
                     new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
                     sizes = np.diff(np.append(new, len(keys)))
                     pieces = -(-sizes // STRETCH_WINDOWS)
                     first = np.repeat(new, pieces) + STRETCH_WINDOWS * (
                         np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-                    parts.append((keys[first], np.full(len(first), doc_id, np.int64), first,
-                                  np.append(first[1:], len(keys)) - 1))
+                    last = np.append(first[1:], len(keys)) - 1
+                    line = b" ".join(words)
+                    starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)])
+                    digests = [xxhash.xxh3_128_digest(line[i:j]) for i, j in zip(
+                        starts[first].tolist(), (starts[last + window] - 1).tolist())]
+                    parts.append((keys[first], np.full(len(first), doc_id, np.int64), first, last,
+                                  np.array(digests, object)))
             if parts:
                 columns = [np.concatenate(c) for c in zip(*parts)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                    ["key", "doc_id", "first", "last"])
+                    [pa.array(c, t) for c, t in zip(
+                        columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                    ["key", "doc_id", "first", "last", "digest"])
 
-    return documents.where("doc_id is not null").mapInArrow(cut, "key long, doc_id long, first int, last int")
+    return documents.where("doc_id is not null").mapInArrow(
+        cut, "key long, doc_id long, first int, last int, digest binary")
 
 
 class FullTextIndex:
@@ -198,7 +213,13 @@ def find_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) ->
     """
     runs = checkpointed(stretches(documents, window))
     shared = runs.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
-    wanted = checkpointed(runs.join(shared, "key"))
+    meeting = runs.join(shared, "key")
+    copied = meeting.groupBy("key", "digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("b")).where(
+        "holder < b").drop("b")
+    marked = checkpointed(meeting.join(copied, ["key", "digest"], "left").select(
+        "key", "doc_id", "first", "last", F.coalesce(F.col("doc_id") > F.col("holder"), F.lit(False)).alias("copy")))
+    copies = marked.where("copy").select("doc_id", F.col("first").alias("start"), (F.col("last") + window).alias("stop"))
+    wanted = marked.where("not copy")
     words = wanted.agg(F.coalesce(F.sum(F.col("last") - F.col("first") + window), F.lit(0))).first()[0]
     shards = max(1, words // SHARD_WORDS)
     places = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last", F.pmod("key", F.lit(shards)).alias("shard"))).alias("runs"))
@@ -219,7 +240,7 @@ def find_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) ->
         cut, "shard long, doc_id long, first int, words binary")
     return segments.groupBy("shard").applyInArrow(
         lambda shard: pa.Table.from_pandas(repeated_ranges(shard, window), preserve_index=False),
-        "doc_id long, start int, stop int")
+        "doc_id long, start int, stop int").union(copies)
 
 
 def without_ranges(words: list[bytes], ranges: list[dict] | None) -> list[bytes]:
