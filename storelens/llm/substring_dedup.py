@@ -5,10 +5,16 @@ hash of the short word sequences inside a window decides, so equal windows
 always meet.  Only windows whose hash occurs in several documents travel, and
 of equal stretches only those of the first document: a stream through the index
 would find the same for every copy, so one answers for all, and a passage that
-fills a third of the corpus stays small.  Each shard keeps its text as an FM-index, a Burrows-Wheeler transform in a
-wavelet matrix with packed bits, and streams its documents backwards through
-it.  Backward search gives the matching statistics, cut at the threshold, and
-with them the first document that holds each window.
+fills a third of the corpus stays small.  Each shard keeps its text as an
+FM-index, a Burrows-Wheeler transform in a wavelet matrix with packed bits, and
+streams its documents backwards through it.  Backward search gives the matching
+statistics, cut at the threshold, and with them the first document that holds
+each window.
+
+Where a very common passage begins or ends, the words around it differ from
+document to document, so those stretches are not equal and still share one
+hash.  A hash with more text than a shard should hold is divided further: its
+windows are dealt one by one, each by the digest of all its words.
 """
 
 from __future__ import annotations
@@ -206,10 +212,29 @@ def repeated_ranges(segments: pa.Table, window: int) -> pd.DataFrame:
                          "stop": (first[closes] + window).astype(np.int32)})
 
 
-def find_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def single_windows(documents: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """Each window of the given stretches on its own: (doc_id, start, digest)."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, own in zip(*batch.columns):
+                words = words_of(text.as_py())
+                starts = [k for r in own.as_py() for k in range(r["first"], r["last"] + 1)
+                          if k + window <= len(words)]
+                digests = [xxhash.xxh3_128_digest(b" ".join(words[k:k + window])) for k in starts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id.as_py()] * len(starts), pa.int64()), pa.array(starts, pa.int32()),
+                     pa.array(digests, pa.binary())], ["doc_id", "start", "digest"])
+
+    places = runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    return documents.join(places, documents.doc_id.eqNullSafe(places.doc_id)).select(
+        documents.doc_id, "text", "runs").mapInArrow(cut, "doc_id long, start int, digest binary")
+
+
+def find_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS,
+                           shard_words: int = SHARD_WORDS) -> DataFrame:
     """Word ranges (doc_id, start, stop) whose windows also start in a document with a smaller id.
 
-    ``documents`` has doc_id (long) and text.
+    ``documents`` has doc_id (long) and text; ``shard_words`` is the text that one shard should hold.
     """
     runs = checkpointed(stretches(documents, window))
     shared = runs.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
@@ -220,8 +245,16 @@ def find_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) ->
         "key", "doc_id", "first", "last", F.coalesce(F.col("doc_id") > F.col("holder"), F.lit(False)).alias("copy")))
     copies = marked.where("copy").select("doc_id", F.col("first").alias("start"), (F.col("last") + window).alias("stop"))
     wanted = marked.where("not copy")
-    words = wanted.agg(F.coalesce(F.sum(F.col("last") - F.col("first") + window), F.lit(0))).first()[0]
-    shards = max(1, words // SHARD_WORDS)
+    n_words = F.sum(F.col("last") - F.col("first") + window)
+    crowded = checkpointed(wanted.groupBy("key").agg(n_words.alias("n")).where(F.col("n") > shard_words).select("key"))
+    if not crowded.isEmpty():
+        windows = checkpointed(single_windows(documents, wanted.join(crowded, "key", "left_semi"), window))
+        holders = windows.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("b")).where("holder < b")
+        copies = copies.union(windows.join(holders, "digest").where("doc_id > holder").select(
+            "doc_id", "start", (F.col("start") + window).alias("stop")))
+        wanted = wanted.join(crowded, "key", "left_anti")
+    words = wanted.agg(F.coalesce(n_words, F.lit(0))).first()[0]
+    shards = max(1, words // shard_words)
     places = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last", F.pmod("key", F.lit(shards)).alias("shard"))).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +287,7 @@ def without_ranges(words: list[bytes], ranges: list[dict] | None) -> list[bytes]
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", shard_words: int = SHARD_WORDS) -> DataFrame:
     """Remove every word inside a window that also starts in a document with a smaller id.
 
     Words are runs of anything but white space.  Returns one row per input
@@ -265,7 +298,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, i
     ignored; an empty table gives an empty result.
     """
     source = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ranges = find_repeated_passages(source, window).groupBy("doc_id").agg(
+    ranges = find_repeated_passages(source, window, shard_words).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "stop")).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -169,9 +169,10 @@ def test_random_strings_encode_like_the_library():
         assert coder.decode(coder.encode(text)) == library.decode(ids)
 
 
-def test_repeated_passages(documents):
+@pytest.mark.parametrize("shard_words", [substring_dedup.SHARD_WORDS, 60])
+def test_repeated_passages(documents, shard_words):
     df, rows = documents
-    got = substring_dedup.remove_repeated_passages(df, window=10).collect()
+    got = substring_dedup.remove_repeated_passages(df, window=10, shard_words=shard_words).collect()
     assert len(got) == len(rows)
     lines = [(k, (text or "").split()) for k, text, *_ in rows if k is not None]
     first = {}
