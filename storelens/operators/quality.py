@@ -12,6 +12,8 @@ offending keys back, never by a window over a possibly hot key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,46 @@ def key_text(key: tuple[str, ...]) -> Column:
     return F.concat_ws("|", *[F.col(k).cast("string") for k in key])
 
 
+def _finding(rule: str, columns: tuple[str, ...], value: Column) -> Column:
+    """What a key-based check reports about a row: the rule, its columns and the offending value."""
+    return F.struct(F.lit(rule).alias("rule"), F.lit(",".join(columns)).alias("column_name"), value.alias("value"))
+
+
+def _differ(columns: list[str]) -> Column:
+    """Whether a group holds differing rows of ``columns``; NULL is a value of its own."""
+    return reduce(Column.__or__, [
+        F.coalesce(F.min(c) < F.max(c), F.lit(False)) | ((F.count(c) > 0) & (F.count(c) < F.count("*")))
+        for c in columns])
+
+
+def _key_findings(rows: DataFrame, rules: TableRules,
+                  parents: dict[str, DataFrame]) -> list[tuple[Column, DataFrame]]:
+    """For each key-based rule, the finding that a broken row carries and narrow rows (key, _finding)."""
+    key, checks = list(rules.key), []
+
+    # A key carried by differing rows.  Rows without a key are left out at the end, not here:
+    # so the distinct rows are the same as those to be flagged, and are shuffled once for both.
+    finding = _finding("primary_key", rules.key, F.when(_all_not_null(key), ""))
+    repeated = rows.distinct().groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1")
+    checks.append((finding, repeated.select(*key, finding.alias("_finding"))))
+
+    # A non-NULL value shared by rows of different keys.
+    for c in rules.unique:
+        finding = _finding("unique", (c,), F.col(c).cast("string"))
+        owned = rows.where(F.col(c).isNotNull()).select(c, *key)
+        shared = owned.groupBy(c).agg(_differ(key).alias("_shared")).where("_shared").select(c)
+        checks.append((finding, owned.join(shared, c, "left_semi").select(*key, finding.alias("_finding"))))
+
+    # A reference without its parent row; one with a NULL part refers to nothing.
+    for fk in rules.foreign_keys:
+        if fk.parent in parents:
+            finding = _finding("foreign_key", fk.columns, key_text(fk.columns))
+            orphans = check_foreign_key(rows.select(*dict.fromkeys((*key, *fk.columns))), parents[fk.parent],
+                                        list(fk.columns), list(fk.parent_columns))
+            checks.append((finding, orphans.select(*key, finding.alias("_finding"))))
+    return checks
+
+
 def flag_rows(rows: DataFrame, rules: TableRules,
               parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Distinct rows of ``rows`` with ``_broken``: array of (rule, column_name) structs.
@@ -59,10 +101,11 @@ def flag_rows(rows: DataFrame, rules: TableRules,
     ``parents`` maps a parent table name to its rows for the foreign keys.
     NULL passes every rule except not_null; a row with a NULL key part passes
     a foreign key.
+
+    Key-based rules work on narrow columns.  What they find is collected per
+    key and joined to the full rows once.
     """
-    parents = parents or {}
     df = rows.distinct()
-    key = list(rules.key)
     checks: list[Column] = []
 
     for c in rules.not_null:
@@ -72,42 +115,17 @@ def flag_rows(rows: DataFrame, rules: TableRules,
     for r in rules.ranges:
         checks.append(F.when(_range_broken(r), _label("range", r.column)))
 
-    # A key carried by differing rows (rows are already distinct).
-    pk_bad = (
-        df.where(_all_not_null(key))
-        .groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-        .select(*key, F.lit(True).alias("_pk_bad"))
-    )
-    df = df.join(pk_bad, key, "left")
-    checks.append(F.when(F.col("_pk_bad"), _label("primary_key", ",".join(key))))
-
-    # A non-NULL value shared by rows of different keys.
-    for i, c in enumerate(rules.unique):
-        flag = f"_uq_bad_{i}"
-        bad = (
-            df.where(F.col(c).isNotNull()).select(c, *key).distinct()
-            .groupBy(c).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-            .select(c, F.lit(True).alias(flag))
-        )
-        df = df.join(bad, c, "left")
-        checks.append(F.when(F.col(flag), _label("unique", c)))
-
-    for i, fk in enumerate(rules.foreign_keys):
-        flag = f"_fk_ok_{i}"
-        parent = parents.get(fk.parent)
-        if parent is None:
-            continue
-        keys = parent.select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)]) \
-            .where(_all_not_null(fk.columns)) \
-            .distinct().withColumn(flag, F.lit(True))
-        df = df.join(keys, list(fk.columns), "left")
-        any_null = F.lit(False)
-        for c in fk.columns:
-            any_null = any_null | F.col(c).isNull()
-        checks.append(F.when(~any_null & F.col(flag).isNull(), _label("foreign_key", ",".join(fk.columns))))
+    by_key = _key_findings(rows, rules, parents or {})
+    found = reduce(DataFrame.unionByName, [narrow for _, narrow in by_key])
+    found = found.groupBy(*[F.col(k).alias(f"_key_{k}") for k in rules.key]).agg(
+        F.collect_set("_finding").alias("_found"))
+    same_key = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in rules.key])
+    for finding, _ in by_key:
+        checks.append(F.when(finding["value"].isNotNull() & F.array_contains("_found", finding),
+                             F.struct(finding["rule"].alias("rule"), finding["column_name"].alias("column_name"))))
 
     broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return df.withColumn("_broken", broken).select(*rows.columns, "_broken")
+    return df.join(found, same_key, "left").select(*rows.columns, broken.alias("_broken"))
 
 
 def split_valid(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import clusters, customers, identities, payments, quality, sales
 from ..operators.quality import ConstraintViolation
 from ..schemas import TABLE_NAMES
-from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
+from ..sources.snapshots import dataset_dir, read_bucketed, read_snapshot, write_bucketed, write_snapshot
 from ..sources.tables import RetailData, read_table
 from .reports import AS_OF
 
@@ -90,24 +90,25 @@ def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
     return identities.resolve_customer_identities(read_table(spark, root, "customers"))
 
 
-# Fact tables and how they are laid out for date filters and order joins.
+# Fact tables and how they are laid out, besides their buckets by order_id.
 FACT_LAYOUT = {
-    "shop_orders": {"partition_by": ["order_year"], "cluster_by": ["order_id"]},
-    "order_items": {"cluster_by": ["order_id"], "sort_by": ["product_id"]},
-    "payments": {"cluster_by": ["order_id"]},
-    "shipments": {"cluster_by": ["order_id"]},
-    "refunds": {"cluster_by": ["order_id"]},
-    "product_returns": {"cluster_by": ["order_id"]},
+    "shop_orders": {"partition_by": ["order_year"]},
+    "order_items": {"sort_by": ["product_id"]},
+    "payments": {},
+    "shipments": {},
+    "refunds": {},
+    "product_returns": {},
 }
 
 
-def layout_fact_tables(spark: SparkSession, root: str) -> DataFrame:
+def layout_fact_tables(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Rewrite the six order tables in their layout; return the orders as written.
 
     Orders are partitioned by order year (date filters prune folders) and
-    every table is hash-clustered by order_id with sorted files: by order_id,
-    so a look-up of an order skips row groups, and order_items by product_id,
-    so a look-up of a product does.
+    every table is bucketed by order_id, so joins of tables read by
+    ``read_bucketed`` need no shuffle.  Files are sorted: by order_id, so a
+    look-up of an order skips row groups, and order_items by product_id, so a
+    look-up of a product does.
     Contents never change: each table holds exactly its distinct rows.
     """
     target = f"{dataset_dir(spark, root)}/layout"
@@ -115,8 +116,8 @@ def layout_fact_tables(spark: SparkSession, root: str) -> DataFrame:
         rows = read_table(spark, root, table).distinct()
         if table == "shop_orders":
             rows = rows.withColumn("order_year", F.year("order_datetime"))
-        write_snapshot(rows, f"{target}/{table}", **layout)
-    out = read_snapshot(spark, f"{target}/shop_orders")
+        write_bucketed(rows, f"{target}/{table}", "order_id", buckets=buckets, **layout)
+    out = read_bucketed(spark, f"{target}/shop_orders")
     return out.select("order_id", "order_code", "customer_id", "order_datetime", "status",
                       F.col("order_year").cast("int").alias("order_year"))
 

@@ -14,6 +14,7 @@ the table's owner (as with a table format's vacuum).
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 
@@ -76,6 +77,10 @@ def _switch(spark: SparkSession, table_dir: str, snapshot_name: str) -> None:
     fc.rename(tmp, final, arr)
 
 
+def _new_name() -> str:
+    return f"snapshot={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
 def write_snapshot(df: DataFrame, table_dir: str, *, partition_by: list[str] | None = None,
                    cluster_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot of the table at ``table_dir`` and switch to it.
@@ -86,7 +91,7 @@ def write_snapshot(df: DataFrame, table_dir: str, *, partition_by: list[str] | N
     groups; ``partition_by`` writes one folder per value for pruning.
     """
     spark = df.sparkSession
-    name = f"snapshot={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    name = _new_name()
     path = f"{table_dir}/{name}"
     out = df
     if cluster_by and partition_by:
@@ -106,6 +111,40 @@ def write_snapshot(df: DataFrame, table_dir: str, *, partition_by: list[str] | N
     return path
 
 
+def _bucketed_name(snapshot: str) -> str:
+    """Catalog name of a bucketed snapshot, from its folder's name."""
+    return "bucketed_" + re.sub(r"\W", "_", snapshot.rsplit("=", 1)[1])
+
+
+def write_bucketed(df: DataFrame, table_dir: str, key: str, *, buckets: int | None = None,
+                   partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new snapshot in hash buckets of ``key`` and switch to it.
+
+    The catalog keeps the bucketing, so tables read by ``read_bucketed`` join
+    and group by ``key`` without a shuffle if their bucket counts agree.  The
+    count defaults to the session's number of shuffle partitions.  Each bucket
+    is one file (per ``partition_by`` value), sorted by ``sort_by``.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = _new_name()
+    # The same hash deals rows to tasks and to buckets, so every task fills one bucket.
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(*(sort_by or [key]))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.option("path", f"{table_dir}/{name}").saveAsTable(_bucketed_name(name))
+    _switch(spark, table_dir, name)
+    return f"{table_dir}/{name}"
+
+
+def read_bucketed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current snapshot with its buckets; a session whose catalog lacks it reads the plain files."""
+    path = current_snapshot(spark, table_dir)
+    if path is not None and spark.catalog.tableExists(_bucketed_name(path)):
+        return spark.table(_bucketed_name(path))
+    return read_snapshot(spark, table_dir)
+
+
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     path = current_snapshot(spark, table_dir)
     if path is None:

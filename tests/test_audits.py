@@ -79,3 +79,30 @@ def test_layout_keeps_exactly_the_distinct_rows(spark):
         assert support.rows_of_spark(written.select(*cols)) == support.rows_of_spark(raw.distinct())
     files = spark.read.parquet(current_snapshot(spark, f"{base}/shop_orders")).inputFiles()
     assert files and all("order_year=" in f for f in files)
+
+
+def test_laid_out_tables_join_without_a_shuffle(spark):
+    from storelens.sources.snapshots import dataset_dir, read_bucketed
+    from storelens.sources.tables import read_table
+
+    root = support.data_dir("sf0.001")
+    features.layout_fact_tables(spark, root, buckets=4)
+    base = f"{dataset_dir(spark, root)}/layout"
+    orders, lines = (read_bucketed(spark, f"{base}/{t}") for t in ("shop_orders", "order_items"))
+    joined = orders.hint("merge").join(lines, "order_id").groupBy("order_id").count()
+    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    raw = read_table(spark, root, "order_items").join(read_table(spark, root, "shop_orders"), "order_id", "left_semi")
+    assert joined.count() == raw.select("order_id").distinct().count()
+
+
+def test_rule_findings_join_the_full_rows_once(spark):
+    from storelens.operators.quality import flag_rows
+    from storelens.schemas import RULES
+    from storelens.sources.tables import read_table
+
+    root = support.data_dir("sf0.001")
+    parents = {t: read_table(spark, root, t) for t in ("shop_orders", "payments")}
+    for table in ("customers", "refunds"):
+        flagged = flag_rows(read_table(spark, root, table), RULES[table], parents)
+        plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join LeftOuter") == 1
