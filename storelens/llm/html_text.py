@@ -10,7 +10,7 @@ show which element holds the article.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,9 +25,10 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text.
-ASIDE = frozenset("head title nav footer aside form button select textarea script style noscript template iframe "
+ASIDE = frozenset("head title nav footer aside button select textarea script style noscript template iframe "
                   "object svg canvas dialog menu".split())
-#: Words in class, id or role that mark everything but the article.
+#: Words in class, id or role that mark everything but the article, as a form does.  They also stand on
+#: wrappers of a whole page (has-sidebar), so a marked element is only left out if the article is elsewhere.
 ASIDE_WORDS = frozenset("ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "complementary consent contentinfo cookie cookies dialog disqus footer gdpr menu modal nav "
                         "navbar navigation newsletter notice popup promo related replies reply search share sharing "
@@ -47,23 +48,25 @@ SMOOTHING = np.array([0.25, 0.5, 0.25])
 
 
 class PageBlocks(HTMLParser):
-    """The text blocks of a page: (text, tag path, enclosing elements), without what is aside."""
+    """The text blocks of a page: (pieces, tag path, enclosing elements), without what is aside.
+
+    A piece is a text and the marked elements around it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, aside
-        self.text: list[str] = []
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], str, tuple[int, ...]]] = []
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # tag, number, aside, marked elements
+        self.pieces: list[tuple[str, tuple[int, ...]]] = []
         self.number = 0
         self.holders: list[int] = []  # elements that may hold an article
-        self.articles: list[int] = []  # elements that say they do
+        self.articles: dict[int, tuple[int, ...]] = {}  # elements that say they do, and the marked ones around them
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text.clear()
-        if text:
-            outer = [(tag, number) for tag, number, _ in self.open if tag not in INLINE]
-            self.blocks.append((text, "/".join(tag for tag, _ in outer), tuple(number for _, number in outer)))
+        pieces, self.pieces = self.pieces, []
+        if any(not text.isspace() for text, _ in pieces):
+            outer = [(tag, number) for tag, number, _, _ in self.open if tag not in INLINE]
+            self.blocks.append((pieces, "/".join(tag for tag, _ in outer), tuple(number for _, number in outer)))
 
     def close_to(self, tags: tuple[str, ...], borders: frozenset[str] = frozenset()) -> None:
         """End the innermost open element of these tags with all inside it, unless a border lies between."""
@@ -83,18 +86,20 @@ class PageBlocks(HTMLParser):
             self.close_to(("p",), BORDERS)
         if tag in ENDS:
             self.close_to(ENDS[tag], BORDERS - set(ENDS[tag]))
-        aside = bool(self.open) and self.open[-1][2] or tag in ASIDE
-        if tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
+        aside, marks = self.open[-1][2:] if self.open else (False, ())
+        aside = aside or tag in ASIDE
+        if tag == "header" and not any(t in ("article", "main") for t, *_ in self.open):
             aside = True
+        self.number += 1
         if not aside and tag not in ("html", "body", "article", "main"):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            aside = bool(named) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
-        self.number += 1
+            if tag == "form" or named and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named)):
+                marks += (self.number,)
         if tag in ("article", "main"):
-            self.articles.append(self.number)
+            self.articles[self.number] = marks
         if tag not in LEAVES and tag not in INLINE:
             self.holders.append(self.number)
-        self.open.append((tag, self.number, aside))
+        self.open.append((tag, self.number, aside, marks))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -102,8 +107,34 @@ class PageBlocks(HTMLParser):
         self.close_to((tag,), BORDERS - {tag} if tag in INLINE or tag == "p" else frozenset())
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+        _, _, aside, marks = self.open[-1] if self.open else ("", 0, False, ())
+        if not aside:
+            self.pieces.append((data, marks))
+
+    def wrappers(self) -> set[int]:
+        """The marked elements around the article.
+
+        They are those around most of the prose: of the article and main
+        elements, unmarked ones first, or else of the page.
+        """
+        declared = {n for _, _, outer in self.blocks for n in outer if n in self.articles}
+        declared = {n for n in declared if not self.articles[n]} or declared
+        prose, other = Counter(), Counter()
+        for pieces, _, outer in self.blocks:
+            if not declared or not declared.isdisjoint(outer):
+                for text, marks in pieces:
+                    (prose if PUNCTUATION.search(text) else other)[marks] += len(text)
+        if declared and not prose:
+            prose = other
+        return set(max(prose, key=prose.get, default=()))
+
+    def unmarked(self) -> list[tuple[str, str, tuple[int, ...]]]:
+        """The blocks as (text, tag path, enclosing elements), without marked elements beside the article."""
+        around, blocks = self.wrappers(), []
+        for pieces, path, outer in self.blocks:
+            if text := " ".join("".join(t for t, marks in pieces if around.issuperset(marks)).split()):
+                blocks.append((text, path, outer))
+        return blocks
 
 
 def block_scores(blocks: list[tuple[str, str, tuple[int, ...]]]) -> np.ndarray:
@@ -125,19 +156,20 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.flush()
-    if not page.blocks:
+    blocks = page.unmarked()
+    if not blocks:
         return ""
-    scores = block_scores(page.blocks)
+    scores = block_scores(blocks)
     chosen = scores >= min(scores.std(), scores.max())
     weight: dict[int, int] = defaultdict(int)
-    for (text, _, outer), good in zip(page.blocks, chosen):
+    for (text, _, outer), good in zip(blocks, chosen):
         for number in outer if good else ():
             weight[number] += len(text)
     most = SHARE * max(weight.values(), default=0)
     article = max((n for n in page.holders if weight[n] >= max(most, 1)), default=0)  # numbered from the outside in
-    around = next((outer for _, _, outer in page.blocks if article in outer), ())
+    around = next((outer for _, _, outer in blocks if article in outer), ())
     article = max((n for n in page.articles if n in around and n <= article), default=article)
-    return " ".join(text for text, _, outer in page.blocks if not article or article in outer)
+    return " ".join(text for text, _, outer in blocks if not article or article in outer)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -210,6 +210,23 @@ def test_main_text(spark):
     assert got == {1: "Head Long text & more, with stops. And bold. Next.", 2: "", 3: "", 4: got[4]}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'>{}<div class='sidebar'><p>Other news, as ever, from here.</p></div></div>",
+    "<form id='page'><div class='ad'>Buy this, or that.</div>{}</form>",
+    "<div role='search'><form>{}</form></div><div class='comments'><article>I, too, think so.</article></div>"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_named_like_asides_keep_the_article(page, tag):
+    article = f"<{tag}><h2>Head</h2><p>Long text, with stops. And more of it, to the end.</p></{tag}>"
+    if tag == "div" and "<article>" in page:
+        page = page.replace("article>", "p>")
+    assert html_text.main_text(f"<body>{page.format(article)}") == "Head Long text, with stops. And more of it, to the end."
+
+
+def test_marked_text_longer_than_the_article_is_left_out():
+    notice = "<div class='cookie-notice'><p>We use cookies, as all do, and say so at length, here and there.</p></div>"
+    assert html_text.main_text(f"{notice}<article><p>Short, this one.</p></article>{notice}") == "Short, this one."
+
+
 def test_secret_scan(spark):
     rng = random.Random(1)
     digest = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(240)]
