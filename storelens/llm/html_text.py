@@ -4,7 +4,9 @@ Text blocks are grouped by their path of tags from the root.  A path whose
 blocks are long and well punctuated carries prose; menus and link lists have
 short blocks without punctuation.  The two ratios are fused into one score per
 block and smoothed along the page, and the blocks above the page's threshold
-show which element holds the article.
+show which article or main element holds the article.  Where the page has none,
+the smallest element around all prose is the article, without the link lists in
+it.
 """
 
 from __future__ import annotations
@@ -39,10 +41,9 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 BORDERS = frozenset("ul ol dl table article section div body td th".split())
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main nav ol p pre section table ul".split())
-#: Elements that hold running text themselves, so never a whole article.
-LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figure figcaption caption td th tr center".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：]")
-#: Part of the chosen text that the article's element must hold.
+#: Part of the chosen text that the article or main element must hold.
 SHARE = 0.8
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 
@@ -50,22 +51,21 @@ SMOOTHING = np.array([0.25, 0.5, 0.25])
 class PageBlocks(HTMLParser):
     """The text blocks of a page: (pieces, tag path, enclosing elements), without what is aside.
 
-    A piece is a text and the marked elements around it.
+    A piece is a text, the marked elements around it, and whether it is inside a link.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], str, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # tag, number, aside, marked elements
-        self.pieces: list[tuple[str, tuple[int, ...]]] = []
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...], bool]], str, tuple[int, ...]]] = []
+        self.open: list[tuple[str, int, bool, tuple[int, ...], bool]] = []  # tag, number, aside, marked elements, link
+        self.pieces: list[tuple[str, tuple[int, ...], bool]] = []
         self.number = 0
-        self.holders: list[int] = []  # elements that may hold an article
         self.articles: dict[int, tuple[int, ...]] = {}  # elements that say they do, and the marked ones around them
 
     def flush(self) -> None:
         pieces, self.pieces = self.pieces, []
-        if any(not text.isspace() for text, _ in pieces):
-            outer = [(tag, number) for tag, number, _, _ in self.open if tag not in INLINE]
+        if any(not text.isspace() for text, *_ in pieces):
+            outer = [(tag, number) for tag, number, *_ in self.open if tag not in INLINE]
             self.blocks.append((pieces, "/".join(tag for tag, _ in outer), tuple(number for _, number in outer)))
 
     def close_to(self, tags: tuple[str, ...], borders: frozenset[str] = frozenset()) -> None:
@@ -86,7 +86,7 @@ class PageBlocks(HTMLParser):
             self.close_to(("p",), BORDERS)
         if tag in ENDS:
             self.close_to(ENDS[tag], BORDERS - set(ENDS[tag]))
-        aside, marks = self.open[-1][2:] if self.open else (False, ())
+        aside, marks, linked = self.open[-1][2:] if self.open else (False, (), False)
         aside = aside or tag in ASIDE
         if tag == "header" and not any(t in ("article", "main") for t, *_ in self.open):
             aside = True
@@ -97,9 +97,7 @@ class PageBlocks(HTMLParser):
                 marks += (self.number,)
         if tag in ("article", "main"):
             self.articles[self.number] = marks
-        if tag not in LEAVES and tag not in INLINE:
-            self.holders.append(self.number)
-        self.open.append((tag, self.number, aside, marks))
+        self.open.append((tag, self.number, aside, marks, linked or tag == "a" and "href" in dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -107,9 +105,9 @@ class PageBlocks(HTMLParser):
         self.close_to((tag,), BORDERS - {tag} if tag in INLINE or tag == "p" else frozenset())
 
     def handle_data(self, data: str) -> None:
-        _, _, aside, marks = self.open[-1] if self.open else ("", 0, False, ())
+        aside, marks, linked = self.open[-1][2:] if self.open else (False, (), False)
         if not aside:
-            self.pieces.append((data, marks))
+            self.pieces.append((data, marks, linked))
 
     def wrappers(self) -> set[int]:
         """The marked elements around the article.
@@ -122,32 +120,60 @@ class PageBlocks(HTMLParser):
         prose, other = Counter(), Counter()
         for pieces, _, outer in self.blocks:
             if not declared or not declared.isdisjoint(outer):
-                for text, marks in pieces:
+                for text, marks, _ in pieces:
                     (prose if PUNCTUATION.search(text) else other)[marks] += len(text)
         if declared and not prose:
             prose = other
         return set(max(prose, key=prose.get, default=()))
 
-    def unmarked(self) -> list[tuple[str, str, tuple[int, ...]]]:
-        """The blocks as (text, tag path, enclosing elements), without marked elements beside the article."""
+    def unmarked(self) -> list[tuple[str, str, tuple[int, ...], bool]]:
+        """The blocks without marked elements beside the article: (text, tag path, enclosing elements, only links)."""
         around, blocks = self.wrappers(), []
         for pieces, path, outer in self.blocks:
-            if text := " ".join("".join(t for t, marks in pieces if around.issuperset(marks)).split()):
-                blocks.append((text, path, outer))
+            pieces = [(text, linked) for text, marks, linked in pieces if around.issuperset(marks)]
+            if text := " ".join("".join(t for t, _ in pieces).split()):
+                only_links = not any(any(map(str.isalnum, t)) for t, linked in pieces if not linked)
+                blocks.append((text, path, outer, only_links and any(linked for _, linked in pieces)))
         return blocks
 
 
-def block_scores(blocks: list[tuple[str, str, tuple[int, ...]]]) -> np.ndarray:
-    """Text length times punctuation per block of the same tag path, smoothed in page order."""
+def path_scores(blocks: list[tuple[str, str, tuple[int, ...], bool]]) -> np.ndarray:
+    """Text length times punctuation per block of the same tag path."""
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for text, path, _ in blocks:
+    for text, path, *_ in blocks:
         total = totals[path]
         total[0] += len(text)
         total[1] += len(PUNCTUATION.findall(text))
         total[2] += 1
     ratios = {path: (chars / count) * (marks + 1) / count for path, (chars, marks, count) in totals.items()}
-    scores = np.array([ratios[path] for _, path, _ in blocks])
-    return np.convolve(np.pad(scores, 1, "edge"), SMOOTHING, "valid")
+    return np.array([ratios[path] for _, path, *_ in blocks])
+
+
+def above_threshold(scores: np.ndarray) -> np.ndarray:
+    return scores >= min(scores.std(), scores.max())
+
+
+def undeclared_article(blocks: list[tuple[str, str, tuple[int, ...], bool]], scores: np.ndarray) -> list[str]:
+    """The article's blocks on a page without an element that says it holds one.
+
+    Only links with a low score of their own are left out, and headings over
+    nothing else.
+    """
+    kept, prose = [], []
+    under: list[bool | None] = [None] * len(HEADINGS)  # per level: is anything kept below, None if nothing is there
+    for (text, path, outer, only_links), high in zip(reversed(blocks), reversed(above_threshold(scores).tolist())):
+        tag, level = path.rpartition("/")[2], len(HEADINGS)
+        keep = high or not only_links
+        if tag in HEADINGS:
+            level = HEADINGS.index(tag)
+            keep = high or under[level] is not False
+        under = [keep or bool(below) for below in under[:level]] + [None] * (len(HEADINGS) - level)
+        if keep:
+            kept.append((text, outer))
+            if high or tag in HEADINGS or PUNCTUATION.search(text):
+                prose.append(set(outer))
+    around = set.intersection(*prose)
+    return [text for text, outer in reversed(kept) if around.issubset(outer)]
 
 
 def main_text(html: str | None) -> str:
@@ -159,17 +185,17 @@ def main_text(html: str | None) -> str:
     blocks = page.unmarked()
     if not blocks:
         return ""
-    scores = block_scores(blocks)
-    chosen = scores >= min(scores.std(), scores.max())
+    scores = path_scores(blocks)
+    chosen = above_threshold(np.convolve(np.pad(scores, 1, "edge"), SMOOTHING, "valid"))
     weight: dict[int, int] = defaultdict(int)
-    for (text, _, outer), good in zip(blocks, chosen):
+    for (text, _, outer, _), good in zip(blocks, chosen):
         for number in outer if good else ():
             weight[number] += len(text)
     most = SHARE * max(weight.values(), default=0)
-    article = max((n for n in page.holders if weight[n] >= max(most, 1)), default=0)  # numbered from the outside in
-    around = next((outer for _, _, outer in blocks if article in outer), ())
-    article = max((n for n in page.articles if n in around and n <= article), default=article)
-    return " ".join(text for text, _, outer in blocks if not article or article in outer)
+    article = max((n for n in page.articles if weight[n] >= max(most, 1)), default=0)  # numbered from the outside in
+    if not article:
+        return " ".join(undeclared_article(blocks, scores))
+    return " ".join(text for text, _, outer, _ in blocks if article in outer)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -227,6 +227,16 @@ def test_marked_text_longer_than_the_article_is_left_out():
     assert html_text.main_text(f"{notice}<article><p>Short, this one.</p></article>{notice}") == "Short, this one."
 
 
+def test_pages_without_article_element_lose_only_link_lists():
+    body = "A long body, with stops. And more of it, again and again. " * 8
+    links = "<ul><li><a href='/a'>One</a><li><a href='/b'>Two</a></ul>"
+    page = f"<div><h1>Title</h1><div><p>Lead.</p></div><div>{body}</div></div>"
+    assert html_text.main_text(page) == f"Title Lead. {body.strip()}"
+    page = (f"<body><div>Site</div>{links}<div><h1>Title</h1><a href='/t'>Topic</a><div><p>Lead.</p></div><h2>Needed</h2><ul><li>milk"
+            f"<li>eggs</ul><div>{body}</div><div><p>The end, at last.</p></div><h2>Topics</h2>{links}</div></body>")
+    assert html_text.main_text(page) == f"Title Lead. Needed milk eggs {body.strip()} The end, at last."
+
+
 def test_secret_scan(spark):
     rng = random.Random(1)
     digest = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(240)]
