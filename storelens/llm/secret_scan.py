@@ -1,7 +1,8 @@
 """Secrets in text: candidates by shape, false positives removed by a random forest.
 
-Anything long enough that mixes letters and digits is a candidate.  Most such
-strings are harmless: digests, file names, record numbers.  A random forest,
+Anything long enough that mixes letters and digits is a candidate, and so is any
+value, however short, that is assigned to a name like password or key.  Most such
+strings are harmless: digests, file names, record numbers, settings.  A random forest,
 trained from findings that people have labelled, tells them apart by length,
 changes between kinds of characters, coverage by dictionary words, the path
 around the string and the neighbouring words.
@@ -15,16 +16,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SECRET_NAMES = "pass|pwd|secret|token|key|auth|cred|login|bearer"
 #: Sixteen or more characters of a key, with a digit and a letter somewhere.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
+KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
+#: The place after a name like password and = or :, and after an opening quote.  The first two conditions only save time.
+ASSIGNED = (r"""(?<=[=:>\t "'`])(?<=[=:>][ \t]{0,16}\\?["'`]?)"""
+            rf"""(?<=(?i:{SECRET_NAMES})[A-Za-z0-9_.-]{{0,30}}[\\"'`\]]{{0,3}}[ \t]{{0,16}}[=:]{{1,3}}>?[ \t]{{0,16}}\\?["'`]?)""")
+#: A whole quoted string, unless it is running text with a key in it, which then counts by itself.
+QUOTED = "|".join(rf"(?<=[^\\]{q})(?![^{q}\r\n]*[ \t]{KEY}|{KEY}[ \t])[^{q}\r\n]++(?={q})" for q in "\"'`")
+#: Up to a space or quote, without closing punctuation and without a next name=value.  A key in an address counts by itself.
+UNBROKEN = (rf"""(?![=:>\\]|[^\s"'`]*[=&?]{KEY})""" r"""[.,;&)\]}]{0,20}+[^\s"'`.:)\]}\\,;&]++"""
+            r"""(?:(?:[.:)\]}\\]|[,;&](?!\w{1,40}=)){1,20}+[^\s"'`.:)\]}\\,;&]++){0,50}+""")
+CANDIDATE = f"{ASSIGNED}(?:{QUOTED}|{UNBROKEN})|{KEY}"
 CONTEXT_CHARS = 60
 #: Words that announce a secret, and words that announce something harmless.
-ANNOUNCES = r"(?i)(pass|pwd|secret|token|key|auth|cred|login|bearer)"
+ANNOUNCES = f"(?i)({SECRET_NAMES})"
 HARMLESS = r"(?i)(commit|sha|md5|digest|checksum|uuid|file|path|image|version|record|order|build|example|sample)"
 #: Bounds of the training sample and of the dictionary learned from it.
 SAMPLE_FINDINGS = 6000
 DICTIONARY_WORDS = 300
-FEATURES = ["n_chars", "changes", "digits", "capitals", "covered", "slashes", "in_path", "suffixed", "assigned",
+FEATURES = ["n_chars", "changes", "digits", "capitals", "signs", "covered", "slashes", "in_path", "suffixed", "assigned",
             "quoted", "announced", "harmless"]
 
 
@@ -61,6 +72,7 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     columns = {
         "n_chars": F.length(value), "changes": F.length(kinds) / F.length(value), "digits": share("[0-9]"),
         "capitals": 1 - F.length(F.regexp_replace(value, "[A-Z]", "")) / F.length(value),
+        "signs": share(r"[^\p{L}0-9\s]"),
         "covered": share("|".join(longest)) if longest else F.lit(0.0),
         "slashes": F.length(value) - F.length(F.replace(value, F.lit("/"), F.lit(""))),
         "in_path": F.col("before").rlike(r"[/\\.~]$"), "suffixed": F.col("after").rlike(r"^\.[a-z0-9]{2,4}\b"),
@@ -85,7 +97,7 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame, id_col: str = "doc_i
     """All candidates of all whole texts, judged.
 
     Returns doc_id, finding (number of the candidate in its text, from 0),
-    masked (its first four characters and length), value_sha256, score (0 to
+    masked (its first quarter, four characters at most, and length), value_sha256, score (0 to
     1) and is_secret (score over one half).  NULL and empty texts have no
     candidates; repeated rows are each reported; other columns are ignored.
     ``labelled`` must hold at least one finding.
@@ -93,7 +105,8 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame, id_col: str = "doc_i
     forest, dictionary = train_filter(labelled)
     judged = forest.transform(with_features(find_candidates(documents, id_col, text_col), dictionary))
     score = F.get(vector_to_array("probability"), F.lit(1))
+    shown = F.least(F.lit(4), F.floor(F.length("value") / 4).cast("int"))
     return judged.select(
-        "doc_id", "finding", F.concat(F.left("value", F.lit(4)), F.lit("..."), F.length("value")).alias("masked"),
+        "doc_id", "finding", F.concat(F.left("value", shown), F.lit("..."), F.length("value")).alias("masked"),
         F.sha2("value", 256).alias("value_sha256"), F.coalesce(score, F.lit(0.0)).alias("score")
     ).withColumn("is_secret", F.col("score") > 0.5)

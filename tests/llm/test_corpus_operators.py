@@ -249,5 +249,29 @@ def test_secret_scan(spark):
     assert {r.doc_id: r.is_secret for r in got} == {k: k % 2 == 1 for k in range(160, 240)}
 
 
+@pytest.mark.parametrize("text, values", [  # passwords and keys made up for the test
+    ("password=hunter2", ["hunter2"]), ("pwd='S3cr3t!pass'", ["S3cr3t!pass"]), ("Password: correcthorse.", ["correcthorse"]),
+    ('{"api_key": "a b$c.d", "n": 1}', ["a b$c.d"]), ("?token=ab.c1&user=bob", ["ab.c1"]), (r'\"secret\": \"x1!y\"', ["x1!y"]),
+    ("login = 0123456789abcdef0123!@x9", ["0123456789abcdef0123!@x9"]), ("id 0123456789abcdef0123", ["0123456789abcdef0123"]),
+    ("key: 'it is 0123456789abcdef0123 now'", ["it", "0123456789abcdef0123"]),
+    ("auth: http://a.b/c?k=0123456789abcdef0123", ["0123456789abcdef0123"]), ("hunter2 said: hello", []), ('password=""', [])])
+def test_secret_candidates(spark, text, values):
+    found = secret_scan.find_candidates(spark.createDataFrame([(1, text, None, None)], SCHEMA)).collect()
+    assert [r.value for r in found] == values
+    for r in found:
+        assert r.before + r.value + r.after in text
+
+
+def test_short_passwords_are_judged(spark):
+    """All passwords here are made up."""
+    rng = random.Random(4)
+    rows = [(k, f"password={''.join(rng.choices('abcdefghk', k=5))}{rng.choice('!@$')}{rng.randint(1, 99)}" if k % 2
+             else f"password: {rng.choice(['required', 'optional', 'missing', 'changed'])}", None, None) for k in range(240)]
+    labelled = secret_scan.find_candidates(spark.createDataFrame(rows[:160], SCHEMA)).selectExpr("*", "doc_id % 2 = 1 as is_secret")
+    got = secret_scan.scan_secrets(spark.createDataFrame(rows[160:], SCHEMA), labelled).collect()
+    assert {r.doc_id: r.is_secret for r in got} == {k: k % 2 == 1 for k in range(160, 240)}
+    assert all(len(r.masked.split("...")[0]) <= 2 for r in got)
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_path("a", "b") == os.path.join("b", "a")
