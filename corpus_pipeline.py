@@ -38,9 +38,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids (packed unsigned 32-bit integers) and their number for every document left."""
-    coded = piece_encoding.encode_documents(docs, tokenizer_path(piece_encoding.MODEL))
-    return coded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
+    """Token ids (packed unsigned 32-bit integers), their number, and the digest of the text read back from them."""
+    coded = piece_encoding.encode_documents(docs, tokenizer_path(piece_encoding.MODEL), decode=True)
+    return coded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

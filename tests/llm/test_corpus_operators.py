@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 import xxhash
 
+import corpus_pipeline
 from storelens.llm import (chat, exact_dedup, html_text, language_id, phrase_index, piece_encoding,
                            secret_scan, sharding, simhash, substring_dedup)
 from storelens.llm.common import tokenizer_path
@@ -156,6 +157,12 @@ def test_encoding_is_that_of_the_library(documents):
         assert got[doc_id].decoded == library.decode(ids)
 
 
+def test_pipeline_reads_its_ids_back(spark):
+    rows = [(1, "Two words, and more.", "en", None), (2, "", "en", None)]
+    got = by_id(corpus_pipeline.encode(spark, spark.createDataFrame(rows, SCHEMA), ""))
+    assert {k: r.decoded_sha256 for k, r in got.items()} == {k: hashlib.sha256(t.encode()).hexdigest() for k, t, *_ in rows}
+
+
 def test_random_strings_encode_like_the_library():
     with open(tokenizer_path(piece_encoding.MODEL), "rb") as file:
         model = file.read()
