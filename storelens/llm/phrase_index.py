@@ -77,11 +77,23 @@ def build_index(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return documents.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(index, POSTINGS)
 
 
-def match_phrase(lists: list[np.ndarray], slop: int = 0) -> np.ndarray:
+def nearest(places: np.ndarray, exact: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The sorted place nearest to each exact one, from those between first and last; -1 if there is none."""
+    target = np.clip(exact, first, last)
+    at = np.searchsorted(places, target)
+    after, before = places[np.minimum(at, len(places) - 1)], places[np.maximum(at - 1, 0)]
+    has_after, has_before = (at < len(places)) & (after <= last), (at > 0) & (before >= first)
+    closer = has_before & (~has_after | (np.abs(before - exact) <= np.abs(after - exact)))
+    return np.where(closer, before, np.where(has_after, after, -1))
+
+
+def match_phrase(lists: list[np.ndarray], slop: int = 0, documents: np.ndarray | None = None) -> np.ndarray:
     """Positions of each term (columns) in each match (rows) of a phrase.
 
     ``lists`` are the sorted positions of the phrase's terms, in phrase order.
-    A term may stand up to ``slop`` words from its exact place.
+    A term may stand up to ``slop`` words from its exact place; the nearest
+    one in the document of the rarest term counts.  ``documents`` are the
+    sorted positions at which documents start, by default a single one.
     """
     order = sorted(range(len(lists)), key=lambda k: len(lists[k]))
     starts = lists[order[0]] - order[0]
@@ -89,9 +101,17 @@ def match_phrase(lists: list[np.ndarray], slop: int = 0) -> np.ndarray:
     for k in order[1:]:
         if not len(starts):
             break
-        at = np.searchsorted(lists[k], starts + (k - slop))
-        place = lists[k][np.minimum(at, len(lists[k]) - 1)] if len(lists[k]) else starts - slop - len(lists)
-        near = (at < len(lists[k])) & (np.abs(place - starts - k) <= slop)
+        if not len(lists[k]):
+            return np.empty((0, len(lists)), np.int64)
+        if slop:
+            borders = np.append([0] if documents is None else documents, np.iinfo(np.int32).max)
+            own = np.searchsorted(borders, found[order[0]], "right")
+            place = nearest(lists[k], starts + k, borders[own - 1], borders[own] - 1)
+            near = (place >= 0) & (np.abs(place - starts - k) <= slop)
+        else:
+            at = np.searchsorted(lists[k], starts + k)
+            place = lists[k][np.minimum(at, len(lists[k]) - 1)]
+            near = place == starts + k
         starts, found = starts[near], {j: p[near] for j, p in found.items()} | {k: place[near]}
     if not len(starts):
         return np.empty((0, len(lists)), np.int64)
@@ -108,7 +128,7 @@ def search_segment(postings: dict[bytes, np.ndarray], starts: np.ndarray, items:
             part = lists[i:i + window]
             if not all(map(len, part)):
                 continue
-            places = match_phrase(part, slop)
+            places = match_phrase(part, slop, starts)
             if not len(places):
                 continue
             owner = np.searchsorted(starts, places, "right") - 1

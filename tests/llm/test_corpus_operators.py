@@ -128,6 +128,12 @@ def test_phrases_within_a_few_words():
     assert phrase_index.match_phrase(lists, slop=1).tolist() == [[3, 5, 6]]
 
 
+def test_near_phrase_at_the_start_of_a_document():
+    postings = {b"x": np.array([1, 2]), b"a": np.array([3]), b"b": np.array([4])}
+    hit, items = phrase_index.search_segment(postings, np.array([0, 2]), [("i", [b"x", b"a", b"b"])], 10, 1)
+    assert hit.tolist() == [2, 3, 4] and items == {1: {"i"}}
+
+
 def test_language_identification(spark, documents):
     df, rows = documents
     got = by_id(language_id.identify_languages(df))
