@@ -14,8 +14,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (approx, baskets, catalog, customers, forecast, fulfilment, payments, products,
-                         sales)
+from ..operators import (allocation, approx, baskets, buyer_sketches, catalog, customers, forecast, fulfilment, payments,
+                         products, rollup, sales, survival, transit)
+from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
 from ..sources.tables import RetailData
 
 # Reporting date of the customer and churn reports.
@@ -309,3 +310,28 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def forecast_monthly_revenue(spark: SparkSession, root: str, cutoff: str = "2025-01-01") -> DataFrame:
     d = _data(spark, root)
     return forecast.forecast_monthly_revenue(d.orders, d.order_items, cutoff=cutoff)
+
+
+def refund_allocation(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return allocation.refund_allocation(d.clean("refunds"), d.payments)
+
+
+def customer_survival(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    return survival.customer_survival(_data(spark, root).raw("shop_orders"), as_of=as_of, days=days)
+
+
+def rolling_active_buyers(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Write the daily summaries and read the estimates from them alone."""
+    target = f"{dataset_dir(spark, root)}/daily_buyers"
+    write_snapshot(buyer_sketches.daily_buyer_sketches(_data(spark, root).orders), target)
+    return buyer_sketches.rolling_active_buyers(read_snapshot(spark, target), days=days)
+
+
+def shipments_in_transit(spark: SparkSession, root: str) -> DataFrame:
+    return transit.shipments_in_transit(_data(spark, root).shipments)
+
+
+def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return rollup.sales_rollup(d.order_items, d.orders, d.products)
