@@ -65,11 +65,13 @@ def return_refund_reconciliation(returns: DataFrame, refunds: DataFrame,
     """
     lines = order_items.select("order_id", "line_number", F.col("quantity").alias("_line_qty"),
                                F.col("unit_price").alias("_line_price"), F.lit(True).alias("_has_line"))
-    refs = refunds.select("refund_id", "refund_amount", F.lit(True).alias("_has_refund"))
+    refs = refunds.select("refund_id", "refund_amount", F.lit(True).alias("_has_refund"), F.lit(0).alias("_spread"))
+    # Returns without a refund match nothing; their own ids spread them, or all would meet in one task.
+    spread = F.when(F.col("refund_id").isNull(), F.hash("return_id")).otherwise(0)
     joined = (
-        returns.select("return_id", "order_id", "line_number", "quantity_returned", "status", "refund_id")
+        returns.select("return_id", "order_id", "line_number", "quantity_returned", "status", "refund_id", spread.alias("_spread"))
         .join(lines, ["order_id", "line_number"], "left")
-        .join(refs, "refund_id", "left")
+        .join(refs, ["refund_id", "_spread"], "left")
     )
     has_line = F.coalesce(F.col("_has_line"), F.lit(False))
     has_refund = F.coalesce(F.col("_has_refund"), F.lit(False))
@@ -115,11 +117,12 @@ def order_lifecycle_funnel(orders: DataFrame, payments: DataFrame, shipments: Da
         rows = df if cond is None else df.where(cond)
         return rows.groupBy("order_id").agg(F.lit(1).alias(name))
 
+    sent = shipments.groupBy("order_id").agg(
+        F.lit(1).alias("shipped"), F.max(F.when(F.col("delivered_at").isNotNull(), 1)).alias("delivered"))
     joined = (
         orders.select("order_id", month_start("order_datetime").alias("month"))
         .join(flag(payments, "paid", F.col("status") == "Captured"), "order_id", "left")
-        .join(flag(shipments, "shipped"), "order_id", "left")
-        .join(flag(shipments, "delivered", F.col("delivered_at").isNotNull()), "order_id", "left")
+        .join(sent, "order_id", "left")
         .join(flag(returns, "returned"), "order_id", "left")
         .join(flag(refunds, "refunded", F.col("status") == "Completed"), "order_id", "left")
     )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rows import conform
+from ..session import checkpointed
 from .cumulative import rank_text
 from .sqltext import with_tables
 
@@ -33,12 +34,11 @@ def first_word(col) -> F.Column:
     return F.split_part(col, F.lit(" "), F.lit(1))
 
 
-def category_ids(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """product_id, category_id: smallest category whose name equals the label exactly."""
+def with_category_id(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add category_id: the smallest category whose name equals the label exactly."""
     by_name = categories.groupBy(F.col("category_name").alias("category")).agg(
         F.min("category_id").alias("category_id"))
-    return products.select("product_id", "category").join(by_name, "category", "left").select(
-        "product_id", "category_id")
+    return products.join(by_name, "category", "left")
 
 
 def _min_id_by_key(suppliers: DataFrame, key) -> DataFrame:
@@ -102,9 +102,10 @@ def supplier_by_brand(products: DataFrame, suppliers: DataFrame) -> tuple[DataFr
     )
     step = step.join(rule2.withColumnRenamed("_sid", "_s2"),
                      F.upper(F.trim(step["brand"])) == rule2["_key"], "left").drop("_key")
-    step = step.withColumn("_s12", F.coalesce("_s1", "_s2"))
+    # One row per brand; written, because both the new suppliers and the last rule start from it.
+    step = checkpointed(step.select("brand", F.coalesce("_s1", "_s2").alias("_s12")))
     missing = step.where(F.col("_s12").isNull()).select(F.trim("brand").alias("brand")).distinct()
-    created = new_suppliers(missing, suppliers)
+    created = checkpointed(new_suppliers(missing, suppliers))
     rule3 = _word_or_name_keys(suppliers.unionByName(created))
     out = step.join(rule3.withColumnRenamed("_sid", "_s3"),
                     F.upper(F.trim(step["brand"])) == rule3["_key"], "left")
@@ -114,10 +115,11 @@ def supplier_by_brand(products: DataFrame, suppliers: DataFrame) -> tuple[DataFr
 def match_products(products: DataFrame, categories: DataFrame,
                    suppliers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(product_id, brand (trimmed), category_id, supplier_id; new suppliers)."""
-    by_brand, created = supplier_by_brand(products, suppliers)
+    # The catalogue is read once, for the three columns that links depend on.
+    labels = checkpointed(products.select("product_id", "brand", "category"))
+    by_brand, created = supplier_by_brand(labels, suppliers)
     mapped = (
-        products.select("product_id", "brand", "category")
-        .join(category_ids(products, categories), "product_id")
+        with_category_id(labels, categories)
         .join(by_brand, "brand", "left")
         .select("product_id", F.trim("brand").alias("brand"), "category_id", "supplier_id")
     )
@@ -213,8 +215,7 @@ def category_mapping_audit(products: DataFrame, categories: DataFrame) -> DataFr
     ``products`` holds one row per product_id, so counting rows counts products.
     """
     out = (
-        products.select("product_id", "category")
-        .join(category_ids(products, categories), "product_id")
+        with_category_id(products.select("product_id", "category"), categories)
         .groupBy("category")
         .agg(F.count("product_id").alias("num_products"),
              F.min("category_id").alias("min_category_id"),
@@ -273,8 +274,7 @@ def remap_products_by_prefix(products: DataFrame, categories: DataFrame,
                              suppliers: DataFrame) -> DataFrame:
     """Discard earlier links; link categories by exact name and suppliers by name prefix."""
     out = (
-        products.select("product_id", "brand")
-        .join(category_ids(products, categories), "product_id")
+        with_category_id(products.select("product_id", "brand", "category"), categories)
         .join(supplier_by_prefix(products, suppliers), "brand", "left")
     )
     return conform(out, "product_id bigint, category_id bigint, supplier_id bigint")

@@ -13,11 +13,13 @@ offending keys back, never by a window over a possibly hot key.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import RULES, Range, TableRules
+from ..session import checkpointed
 
 
 def apply_defaults(df: DataFrame, defaults: dict[str, object], ddl_types: dict[str, str]) -> DataFrame:
@@ -68,13 +70,15 @@ def _differ(columns: list[str]) -> Column:
 
 def _key_findings(rows: DataFrame, rules: TableRules,
                   parents: dict[str, DataFrame]) -> list[tuple[Column, DataFrame]]:
-    """For each key-based rule, the finding that a broken row carries and narrow rows (key, _finding)."""
+    """For each key-based rule, the finding that a broken row carries and narrow rows (key, _finding).
+
+    ``rows`` holds the columns that the rules compare, one row per distinct row of the table.
+    """
     key, checks = list(rules.key), []
 
-    # A key carried by differing rows.  Rows without a key are left out at the end, not here:
-    # so the distinct rows are the same as those to be flagged, and are shuffled once for both.
+    # A key carried by differing rows.
     finding = _finding("primary_key", rules.key, F.when(_all_not_null(key), ""))
-    repeated = rows.distinct().groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1")
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1")
     checks.append((finding, repeated.select(*key, finding.alias("_finding"))))
 
     # A non-NULL value shared by rows of different keys.
@@ -102,8 +106,10 @@ def flag_rows(rows: DataFrame, rules: TableRules,
     NULL passes every rule except not_null; a row with a NULL key part passes
     a foreign key.
 
-    Key-based rules work on narrow columns.  What they find is collected per
-    key and joined to the full rows once.
+    Key-based rules compare few columns.  Where several rules need them, these
+    columns are written once, so the table itself is read once for them and once
+    for the flags.  What the rules find is collected per key and joined to the
+    full rows once.
     """
     df = rows.distinct()
     checks: list[Column] = []
@@ -115,7 +121,9 @@ def flag_rows(rows: DataFrame, rules: TableRules,
     for r in rules.ranges:
         checks.append(F.when(_range_broken(r), _label("range", r.column)))
 
-    by_key = _key_findings(rows, rules, parents or {})
+    references = [fk.columns for fk in rules.foreign_keys if fk.parent in (parents or {})]
+    compared = df.select(*dict.fromkeys([*rules.key, *rules.unique, *chain.from_iterable(references)]))
+    by_key = _key_findings(checkpointed(compared) if rules.unique or references else compared, rules, parents or {})
     found = reduce(DataFrame.unionByName, [narrow for _, narrow in by_key])
     found = found.groupBy(*[F.col(k).alias(f"_key_{k}") for k in rules.key]).agg(
         F.collect_set("_finding").alias("_found"))

@@ -35,16 +35,7 @@ def customer_lifetime_spend_report(spark: SparkSession, root: str, n: int = 10)
     write_snapshot(enriched, f"{target}/orders_enriched", cluster_by=["order_id"])
     summary = payments.customer_summary(read_snapshot(spark, f"{target}/orders_enriched"))
     write_snapshot(summary, f"{target}/customer_summary")
-    written = read_snapshot(spark, f"{target}/customer_summary")
-    out = written.orderBy(F.desc("total_spend"), "customer_id").limit(n).select(
-        "customer_id", "full_name", "email", "city", "num_orders",
-        F.bround("total_spend", 2).alias("total_spend"),
-        F.bround("avg_order_value", 2).alias("avg_order_value"),
-        "last_order_date",
-    )
-    return payments.conform(out, "customer_id bigint, full_name string, email string, city string, "
-                                 "num_orders bigint, total_spend decimal(38,2), "
-                                 "avg_order_value decimal(38,2), last_order_date timestamp_ntz")
+    return payments.top_lifetime_spend(read_snapshot(spark, f"{target}/customer_summary"), n=n)
 
 
 def customer_net_spend_report(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

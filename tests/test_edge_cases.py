@@ -151,7 +151,7 @@ def test_mean_order_value_skips_or_counts_unpaid_orders(spark):
     orders = frame(spark, "shop_orders", [order(1), order(2)])
     pays = frame(spark, "payments", [dict(payment_id=1, order_id=1, amount=D("100.00"))])
     refs = frame(spark, "refunds", [])
-    life = payments.customer_lifetime_spend_report(orders, pays, custs).collect()[0]
+    life = payments.top_lifetime_spend(payments.customer_summary(payments.orders_enriched(orders, pays, custs))).collect()[0]
     assert life.avg_order_value == D("100.00") and life.full_name == "A "
     net = payments.customer_net_spend_report(orders, pays, refs, custs).collect()[0]
     assert net.avg_order_value == 50.0
@@ -220,7 +220,7 @@ def test_order_of_unknown_customer_keeps_a_blank_full_name(spark):
     custs = frame(spark, "customers", [dict(customer_id=1, customer_code="C1", first_name="A", last_name="B")])
     orders = frame(spark, "shop_orders", [order(1, customer_id=99)])
     pays = frame(spark, "payments", [dict(payment_id=1, order_id=1, amount=D("5.00"))])
-    row = payments.customer_lifetime_spend_report(orders, pays, custs).collect()[0]
+    row = payments.top_lifetime_spend(payments.customer_summary(payments.orders_enriched(orders, pays, custs))).collect()[0]
     assert (row.customer_id, row.full_name, row.email, row.total_spend) == (99, " ", None, D("5.00"))
 
 
@@ -284,3 +284,12 @@ def test_concentration_of_no_buyers_share_is_zero(spark):
     items = frame(spark, "order_items", [line(1, 1, 1, 1, "40")])
     row = sales.customer_concentration(orders, items, top="0").collect()[0]
     assert (row.num_customers, row.top_customers, row.revenue_share_pct) == (1, 0, D("0.00"))
+
+
+def test_steady_revenue_varies_by_exactly_nothing(spark):
+    """Three months with the same made-up revenue, which no binary fraction equals."""
+    orders = spark.createDataFrame([(m, f"O{m}", 1, dt.datetime(2025, m, 3), "Paid") for m in (1, 2, 3)], SCHEMAS["shop_orders"])
+    lines = spark.createDataFrame([(m, 1, 5, 1, D("1234567.89"), D("0.10"), D("0.00")) for m in (1, 2, 3)], SCHEMAS["order_items"])
+    products = spark.createDataFrame([(5, "Audio")], "product_id long, category string")
+    row = sales.category_consistency(orders, lines, products).first()
+    assert (row.active_months, row.avg_monthly_revenue, row.cv) == (3, 1234567.79, 0.0)
