@@ -248,7 +248,8 @@ def find_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS,
     n_words = F.sum(F.col("last") - F.col("first") + window)
     crowded = checkpointed(wanted.groupBy("key").agg(n_words.alias("n")).where(F.col("n") > shard_words).select("key"))
     if not crowded.isEmpty():
-        windows = checkpointed(single_windows(documents, wanted.join(crowded, "key", "left_semi"), window))
+        # Left lazy: like the shards below and the removal, it reads the one shuffle of the texts.
+        windows = single_windows(documents, wanted.join(crowded, "key", "left_semi"), window)
         holders = windows.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("b")).where("holder < b")
         copies = copies.union(windows.join(holders, "digest").where("doc_id > holder").select(
             "doc_id", "start", (F.col("start") + window).alias("stop")))
