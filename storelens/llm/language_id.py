@@ -9,7 +9,6 @@ backpropagation through time on a bounded sample of labelled documents.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,6 @@ HIDDEN = 8
 STEPS = 200
 BATCH_WINDOWS = 512
 WINDOWS_AT_ONCE = 2048
-LETTER = re.compile(r"[^\W\d_]")
 #: Positions that count for a document: ASCII letters and bytes of characters beyond ASCII.
 COUNTS = np.array([chr(b).isalpha() or b > 127 for b in range(256)], np.float32)
 
@@ -123,7 +121,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and probability of whole texts."""
-        known = [k for k, t in enumerate(texts) if t and self.languages and LETTER.search(t)]
+        known = [k for k, t in enumerate(texts) if t and self.languages and any(map(str.isalpha, t))]
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         if not known:
             return names, scores

@@ -22,7 +22,7 @@ WORDS = [f"w{k}" for k in range(40)]
 #: NULL, empty and blank texts, a very long one, ties, copies and a NULL id; `shard` clashes with a result column.
 ODD = [(1, None, None, "x"), (2, "", "en", None), (3, " \n\t", "en", None), (4, "Same text here", "en", None),
        (5, "same  text\nhere", None, None), (6, "Same text here ", "de", None), (None, "Same text here", "en", None),
-       (7, "long " * 50_000, "en", None), (8, "12 34 !?", "en", None)]
+       (7, "long " * 50_000, "en", None), (8, "12 34 !?", "en", None), (9, "12 ² ½ %", "en", None)]
 
 
 def corpus(rows=60, seed=3):
