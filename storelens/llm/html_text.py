@@ -35,6 +35,10 @@ ASIDE_WORDS = frozenset("ad ads adv advert advertisement advertising banner brea
                         "complementary consent contentinfo cookie cookies dialog disqus footer gdpr menu modal nav "
                         "navbar navigation newsletter notice popup promo related replies reply search share sharing "
                         "sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that only say which part of such an element it is.  With any other word the name is about a subject (related-work).
+PART_WORDS = frozenset("area bar block body bottom box button buttons container content count form header heading icon icons "
+                       "inner item items label left link links list main articles outer panel posts region right row section "
+                       "signup slot thread title top unit wrapper".split())
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
@@ -48,6 +52,19 @@ SHARE = 0.8
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 
 
+def marked_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a name of the element says that it is beside the article.
+
+    Ids of headings repeat the heading, so they say nothing about the element.
+    """
+    names = " ".join(v for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag not in HEADINGS)).lower().split()
+    for name in names:
+        words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+        if not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PART_WORDS:
+            return True
+    return False
+
+
 class PageBlocks(HTMLParser):
     """The text blocks of a page: (pieces, tag path, enclosing elements), without what is aside.
 
@@ -60,6 +77,7 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, int, bool, tuple[int, ...], bool]] = []  # tag, number, aside, marked elements, link
         self.pieces: list[tuple[str, tuple[int, ...], bool]] = []
         self.number = 0
+        self.mains: set[int] = set()
         self.articles: dict[int, tuple[int, ...]] = {}  # elements that say they do, and the marked ones around them
 
     def flush(self) -> None:
@@ -92,11 +110,12 @@ class PageBlocks(HTMLParser):
             aside = True
         self.number += 1
         if not aside and tag not in ("html", "body", "article", "main"):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            if tag == "form" or named and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named)):
+            if tag == "form" or marked_aside(tag, attrs):
                 marks += (self.number,)
         if tag in ("article", "main"):
             self.articles[self.number] = marks
+            if tag == "main":
+                self.mains.add(self.number)
         self.open.append((tag, self.number, aside, marks, linked or tag == "a" and "href" in dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
@@ -195,7 +214,14 @@ def main_text(html: str | None) -> str:
     article = max((n for n in page.articles if weight[n] >= max(most, 1)), default=0)  # numbered from the outside in
     if not article:
         return " ".join(undeclared_article(blocks, scores))
-    return " ".join(text for text, _, outer, _ in blocks if article in outer)
+    # Its title and lead may come before it, in the same main element and in no other article.
+    around = next(page.mains.intersection(outer[:outer.index(article)]) for _, _, outer, _ in blocks if article in outer)
+
+    def leads(text: str, path: str, outer: tuple[int, ...], only_links: bool) -> bool:
+        return (not around.isdisjoint(outer) and max(outer) < article and page.mains.issuperset(page.articles.keys() & set(outer))
+                and not only_links and bool(path.rpartition("/")[2] in HEADINGS or PUNCTUATION.search(text)))
+
+    return " ".join(block[0] for block in blocks if article in block[2] or leads(*block))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
