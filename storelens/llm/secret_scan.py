@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.session import checkpointed
+
 SECRET_NAMES = "pass|pwd|secret|token|key|auth|cred|login|bearer"
 #: Sixteen or more characters of a key, with a digit and a letter somewhere.
 KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
@@ -26,7 +28,7 @@ ASSIGNED = (r"""(?<=[=:>\t "'`])(?<=[=:>][ \t]{0,16}\\?["'`]?)"""
 QUOTED = "|".join(rf"(?<=[^\\]{q})(?![^{q}\r\n]*[ \t]{KEY}|{KEY}[ \t])[^{q}\r\n]++(?={q})" for q in "\"'`")
 #: Up to a space or quote, without closing punctuation and without a next name=value.  A key in an address counts by itself.
 UNBROKEN = (rf"""(?![=:>\\]|[^\s"'`]*[=&?]{KEY})""" r"""[.,;&)\]}]{0,20}+[^\s"'`.:)\]}\\,;&]++"""
-            r"""(?:(?:[.:)\]}\\]|[,;&](?!\w{1,40}=)){1,20}+[^\s"'`.:)\]}\\,;&]++){0,50}+""")
+            r"""(?:(?:[.:)\]}\\]|[,;&](?!\w{1,40}=))++[^\s"'`.:)\]}\\,;&]++)*+""")
 CANDIDATE = f"{ASSIGNED}(?:{QUOTED}|{UNBROKEN})|{KEY}"
 CONTEXT_CHARS = 60
 #: Words that announce a secret, and words that announce something harmless.
@@ -83,10 +85,13 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=[f"feature_{k}" for k in FEATURES], outputCol="features").transform(ready)
 
 
-def train_filter(labelled: DataFrame) -> tuple[RandomForestClassificationModel, list[str]]:
-    """Train on labelled findings (before, value, after, is_secret), at most SAMPLE_FINDINGS of them."""
-    sample = (labelled.where("value is not null and is_secret is not null")
-              .orderBy(F.xxhash64("value", "before", "after")).limit(SAMPLE_FINDINGS))
+def train_filter(labelled: DataFrame) -> tuple[RandomForestClassificationModel, list[str]] | None:
+    """Train on labelled findings (before, value, after, is_secret), at most SAMPLE_FINDINGS of them; None without any."""
+    sample = checkpointed(labelled.where("value is not null and is_secret is not null")
+                          .select("before", "value", "after", "is_secret")
+                          .orderBy(F.xxhash64("value", "before", "after")).limit(SAMPLE_FINDINGS))
+    if sample.isEmpty():
+        return None
     dictionary = learn_dictionary(sample)
     ready = with_features(sample, dictionary).select("features", F.col("is_secret").cast("double").alias("label"))
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=2, seed=17)
@@ -100,11 +105,14 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame, id_col: str = "doc_i
     masked (its first quarter, four characters at most, and length), value_sha256, score (0 to
     1) and is_secret (score over one half).  NULL and empty texts have no
     candidates; repeated rows are each reported; other columns are ignored.
-    ``labelled`` must hold at least one finding.
+    Without any labelled finding nothing can be ruled out, and every candidate is
+    a secret with score 1.  An empty table gives an empty result.
     """
-    forest, dictionary = train_filter(labelled)
-    judged = forest.transform(with_features(find_candidates(documents, id_col, text_col), dictionary))
-    score = F.get(vector_to_array("probability"), F.lit(1))
+    judged, score = find_candidates(documents, id_col, text_col), F.lit(1.0)
+    if trained := train_filter(labelled):
+        forest, dictionary = trained
+        judged = forest.transform(with_features(judged, dictionary))
+        score = F.get(vector_to_array("probability"), F.lit(1))
     shown = F.least(F.lit(4), F.floor(F.length("value") / 4).cast("int"))
     return judged.select(
         "doc_id", "finding", F.concat(F.left("value", shown), F.lit("..."), F.length("value")).alias("masked"),

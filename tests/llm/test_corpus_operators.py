@@ -250,6 +250,22 @@ def test_pages_without_article_element_lose_only_link_lists():
     assert html_text.main_text(page) == f"Title Lead. Needed milk eggs {body.strip()} The end, at last."
 
 
+@pytest.mark.parametrize("part", [
+    "<h2 id='related-work'>Related work</h2>", "<section id='search-algorithms'><p>Trees, and more.</p></section>",
+    "<p class='share-price'>It fell, then rose.</p>"])
+def test_names_about_a_subject_keep_their_text(part):
+    body, beside = "<p>Long text, with stops. And more of it, to the end.</p>", "<div class='share-buttons'>Tell a friend.</div>"
+    text = part.split(">", 1 + part.count("<p>"))[-1].split("<")[0]
+    assert html_text.main_text(f"<article>{body}{part}{beside}</article>") == f"Long text, with stops. And more of it, to the end. {text}"
+
+
+def test_title_and_lead_before_the_article_element():
+    body = "Long text, with stops. And more of it, to the end. " * 5
+    page = (f"<main><h1>Title</h1><p>Lead, in short.</p><p><a href='/t'>Topic</a></p><article><p>{body}</article>"
+            "<article><p>Another one, in short.</p></article></main>")
+    assert html_text.main_text(page) == f"Title Lead, in short. {body.strip()}"
+
+
 def test_secret_scan(spark):
     rng = random.Random(1)
     digest = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(240)]
@@ -266,6 +282,7 @@ def test_secret_scan(spark):
     ("password=hunter2", ["hunter2"]), ("pwd='S3cr3t!pass'", ["S3cr3t!pass"]), ("Password: correcthorse.", ["correcthorse"]),
     ('{"api_key": "a b$c.d", "n": 1}', ["a b$c.d"]), ("?token=ab.c1&user=bob", ["ab.c1"]), (r'\"secret\": \"x1!y\"', ["x1!y"]),
     ("login = 0123456789abcdef0123!@x9", ["0123456789abcdef0123!@x9"]), ("id 0123456789abcdef0123", ["0123456789abcdef0123"]),
+    ("password=" + "ab.c1" * 90 + ", next", ["ab.c1" * 90]), ("secret: x" + "!." * 40 + "y9", ["x" + "!." * 40 + "y9"]),
     ("key: 'it is 0123456789abcdef0123 now'", ["it", "0123456789abcdef0123"]),
     ("auth: http://a.b/c?k=0123456789abcdef0123", ["0123456789abcdef0123"]), ("hunter2 said: hello", []), ('password=""', [])])
 def test_secret_candidates(spark, text, values):
@@ -275,6 +292,14 @@ def test_secret_candidates(spark, text, values):
         assert r.before + r.value + r.after in text
 
 
+def test_scan_without_rows_or_labels(spark):
+    """The key is made up for the test."""
+    table = spark.createDataFrame([(1, "token=0123456789abcdef0123", None, None)], SCHEMA)
+    none = secret_scan.find_candidates(table.limit(0)).selectExpr("*", "true as is_secret")
+    assert secret_scan.scan_secrets(table.limit(0), none).isEmpty()
+    assert [(r.score, r.is_secret) for r in secret_scan.scan_secrets(table, none).collect()] == [(1.0, True)]
+
+
 def test_short_passwords_are_judged(spark):
     """All passwords here are made up."""
     rng = random.Random(4)
