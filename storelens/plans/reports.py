@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (allocation, approx, baskets, buyer_sketches, catalog, customers, forecast, fulfilment, payments,
-                         products, rollup, sales, survival, transit)
+                         prices, products, rollup, sales, survival, transit)
+from ..session import checkpointed
 from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
 from ..sources.tables import RetailData
 
@@ -335,3 +336,13 @@ def shipments_in_transit(spark: SparkSession, root: str) -> DataFrame:
 def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     return rollup.sales_rollup(d.order_items, d.orders, d.products)
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return prices.price_history(prices.priced_lines(d.order_items, d.orders))
+
+
+def promotion_depth(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return prices.promotion_depth(checkpointed(prices.priced_lines(d.order_items, d.orders)))
