@@ -1,15 +1,16 @@
-"""Monthly revenue forecast from last year's season and the growth before it."""
+"""Forecasts of revenue per month and of spend per customer."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, month_start
 from ..functions.money import line_total, money_sum
 from ..functions.rows import conform
+from ..session import checkpointed
 
 
 def forecast_monthly_revenue(orders: DataFrame, order_items: DataFrame,
@@ -47,3 +48,34 @@ def forecast_monthly_revenue(orders: DataFrame, order_items: DataFrame,
         F.coalesce("_actual", F.lit(0)).alias("actual"),
     ).orderBy("month")
     return conform(out, "month date, forecast double, actual decimal(38,2)")
+
+
+def forecast_customer_spend(orders: DataFrame, order_items: DataFrame, cutoff: str | dt.date = "2025-01-01") -> DataFrame:
+    """Expected, past and actual spend in the twelve months around ``cutoff`` of everyone who ordered before it.
+
+    A customer is expected to spend what was usual among those who ordered about
+    as often one year earlier: the median of their spend in the year that
+    followed.  About as often means the same power of two, so even rare heavy
+    buyers find their like; a customer who has none is expected to repeat last
+    year's spend.  Orders from the cutoff on never enter a forecast.  The inputs
+    come without repeated rows.
+    """
+    first = as_date(cutoff)
+    per_order = order_items.groupBy("order_id").agg(F.sum(line_total()).alias("rev"))
+    years = F.floor(F.months_between(F.trunc("order_datetime", "month"), F.trunc(F.lit(first), "month")) / 12)
+    dated = orders.select("order_id", "customer_id", years.alias("year")).join(per_order, "order_id", "left")
+
+    def spend(year: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("year") == year, F.col("rev"))), F.lit(0))
+
+    def frequency(year: int) -> Column:
+        return F.floor(F.log2(F.count_if(F.col("year") == year) + 1))
+
+    buyers = checkpointed(dated.groupBy("customer_id").agg(
+        F.min("year").alias("since"), spend(-1).alias("past_spend"), spend(0).alias("actual_spend"),
+        frequency(-2).alias("earlier"), frequency(-1).alias("frequency")))
+    usual = buyers.where("since < -1").groupBy(F.col("earlier").alias("frequency")).agg(
+        F.percentile_approx(F.col("past_spend").cast("double"), 0.5, 10_000).alias("usual"))
+    out = buyers.where("since < 0").join(usual, "frequency", "left").withColumn(
+        "expected_spend", F.coalesce("usual", F.col("past_spend").cast("double")))
+    return conform(out, "customer_id bigint, expected_spend double, past_spend decimal(38,2), actual_spend decimal(38,2)")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.graphs import connected_components
 from ..functions.rows import conform
+from ..session import checkpointed
 
 
 def resolve_customer_identities(customers: DataFrame) -> DataFrame:
@@ -32,3 +33,38 @@ def resolve_customer_identities(customers: DataFrame) -> DataFrame:
     )
     sizes = people.groupBy("person_id").agg(F.count("*").alias("num_customers"))
     return conform(people.join(sizes, "person_id"), "customer_id bigint, person_id bigint, num_customers bigint")
+
+
+def _clean(text: str) -> Column:
+    """Text without outer spaces; NULL if nothing is left."""
+    return F.nullif(F.trim(text), F.lit(""))
+
+
+def merge_customer_records(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One clean record per person, with the number of their orders.
+
+    Each column takes its newest known value by itself: that of the row with the
+    latest ``signup_at``, so a person whose last record lacks an email keeps the
+    one before it.  A pick is a maximum, which collapses repeated rows before
+    anything is shuffled.  Orders are counted per customer first and then per
+    person; repeated rows of ``orders`` change nothing.
+    """
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    words = F.transform(F.split(F.lower(_clean("city")), " "), lambda w: F.concat(F.upper(F.left(w, F.lit(1))), F.substr(w, F.lit(2))))
+    values = {
+        "full_name": F.nullif(F.concat_ws(" ", _clean("first_name"), _clean("last_name")), F.lit("")),
+        "email": F.lower(_clean("email")),
+        "phone": F.when(F.length(digits) >= 10, F.right(digits, F.lit(10))),
+        "city": F.array_join(words, " "),
+    }
+    people = checkpointed(resolve_customer_identities(customers))
+    newest = {name: F.max(F.when(value.isNotNull(), F.struct("signup_at", value.alias("value"))))["value"].alias(name)
+              for name, value in values.items()}
+    bought = orders.groupBy("customer_id").agg(F.countDistinct("order_id").alias("num_orders"))
+    counted = people.join(bought, "customer_id", "left").groupBy("person_id").agg(
+        F.count("*").alias("num_customers"), F.coalesce(F.sum("num_orders"), F.lit(0)).alias("num_orders"))
+    records = customers.join(people.select("customer_id", "person_id"), "customer_id").groupBy("person_id").agg(
+        *newest.values(), F.min("signup_at").alias("first_signup_at"))
+    return conform(records.join(counted, "person_id"),
+                   "person_id bigint, num_customers bigint, full_name string, email string, phone string, city string, "
+                   "first_signup_at timestamp_ntz, num_orders bigint")

@@ -81,6 +81,14 @@ def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
     return identities.resolve_customer_identities(read_table(spark, root, "customers"))
 
 
+def merge_customer_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write one clean record per person and return the table."""
+    target = f"{dataset_dir(spark, root)}/people"
+    merged = identities.merge_customer_records(read_table(spark, root, "customers"), read_table(spark, root, "shop_orders"))
+    write_snapshot(merged, target)
+    return read_snapshot(spark, target)
+
+
 # Fact tables and how they are laid out, besides their buckets by order_id.
 FACT_LAYOUT = {
     "shop_orders": {"partition_by": ["order_year"]},

@@ -346,3 +346,8 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 def promotion_depth(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     return prices.promotion_depth(checkpointed(prices.priced_lines(d.order_items, d.orders)))
+
+
+def forecast_customer_spend(spark: SparkSession, root: str, cutoff: str = "2025-01-01") -> DataFrame:
+    d = _data(spark, root)
+    return forecast.forecast_customer_spend(d.orders, d.order_items, cutoff=cutoff)
