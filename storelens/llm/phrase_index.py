@@ -180,6 +180,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Without benchmark items every document is clean.  Other columns are ignored.
 
     The benchmark is searched in passes of bounded size over the stored index.
+    What a pass finds is written before the next items are read, so only one
+    pass is in memory at a time.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
@@ -193,9 +195,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     queries = ((item_id, words_of(text)) for item_id, text in items.toLocalIterator())
     queries = (q for q in queries if q[1])
-    found = search_index(postings, list(itertools.islice(queries, ITEMS_PER_PASS)), window, slop)
+    found = checkpointed(search_index(postings, list(itertools.islice(queries, ITEMS_PER_PASS)), window, slop))
     while more := list(itertools.islice(queries, ITEMS_PER_PASS)):
-        found = found.union(search_index(postings, more, window, slop))
+        found = found.union(checkpointed(search_index(postings, more, window, slop).where(F.size("hits") > 0)))
     per_document = found.groupBy("segment", "place").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),

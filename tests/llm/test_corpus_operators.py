@@ -100,7 +100,9 @@ def test_shards(documents):
         assert abs(sum(r["size"] for r in own) - total / 4) <= largest
 
 
-def test_contamination(spark, documents):
+@pytest.mark.parametrize("items_per_pass", [phrase_index.ITEMS_PER_PASS, 2])
+def test_contamination(spark, documents, items_per_pass, monkeypatch):
+    monkeypatch.setattr(phrase_index, "ITEMS_PER_PASS", items_per_pass)
     df, rows = documents
     passages = [r[1] for r in corpus(4, seed=3)] + [None, "", "text here"]
     bench = spark.createDataFrame([(k, t) for k, t in enumerate(passages)], "item_id long, text string")
@@ -118,8 +120,8 @@ def test_contamination(spark, documents):
                 if found := phrases.get(tuple(words[i:i + n])):
                     hit.update(range(i, i + n))
                     items |= found
-        want = (len(words), len(hit), hashlib.sha256(",".join(sorted(items)).encode()).hexdigest())
-        assert want in [(r.n_words, r.n_hit, r.items_sha256) for r in got if r.doc_id == doc_id]
+        want = (len(words), len(hit), len(items), hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(), bool(hit))
+        assert want in [(r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in got if r.doc_id == doc_id]
 
 
 def test_phrases_within_a_few_words():
