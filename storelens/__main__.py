@@ -3,7 +3,7 @@
     python -m storelens <job> <root> [--show N] [--output DIR] [--save PATH]
 
 ``<job>`` is the name of any job of ``(spark, root)`` in ``storelens.plans``
-or ``storelens.streaming.jobs`` (for example ``customer_rfm`` or
+or ``storelens.streaming`` (for example ``customer_rfm`` or
 ``ingest_orders``); ``<root>`` is the folder holding the extracts.  The
 result is shown, or written as Parquet with ``--save``.
 """
@@ -16,8 +16,9 @@ import inspect
 from .plans import catalogue, features, ingest, reports
 from .session import OUTPUT_CONF, local_session
 from .streaming import jobs as streaming
+from .streaming import unpaid
 
-_MODULES = (reports, features, catalogue, ingest, streaming)
+_MODULES = (reports, features, catalogue, ingest, streaming, unpaid)
 
 
 def find_job(name: str):
