@@ -159,7 +159,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     The sample follows hashes of the ids, and each document gives a piece of
     SAMPLE_CHARS characters from anywhere in its text.
     """
-    usable = labelled.where("lang is not null and text is not null")
+    usable = labelled.where("doc_id is not null and lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(counts)
     model = LanguageModel(languages)
