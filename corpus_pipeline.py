@@ -3,6 +3,10 @@
 The stages run in order.  Each takes the documents that its predecessor kept,
 is written as Parquet in the shared folder, and hands the written table on, so
 a lost executor never costs more than the stage at hand.
+
+Every stage but the last returns the columns of its input, whatever they are, and
+an empty table for an empty one.  Stages decide by doc_id: rows that repeat an id
+stay or go together, and rows without one always stay.
 """
 
 from __future__ import annotations
@@ -18,27 +22,30 @@ from storelens.session import shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told."""
+    """Keep documents whose language can be told; a NULL text or one without letters goes."""
     return language_id.keep_identified(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of texts equal apart from white space: the longest, then the smallest id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the smallest id of each group of near duplicates; texts without words are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that carry no passage of the benchmark."""
+    """Keep documents that carry no passage of the benchmark; a text without words carries none."""
     return phrase_index.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids (packed unsigned 32-bit integers), their number, and the digest of the text read back from them."""
+    """Token ids (packed unsigned 32-bit integers), their number, and the digest of the text read back from them.
+
+    Every row gives one; a NULL text counts as empty and has only the begin and end ids.
+    """
     coded = piece_encoding.encode_documents(docs, tokenizer_path(piece_encoding.MODEL), decode=True)
     return coded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
