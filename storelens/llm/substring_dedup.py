@@ -19,7 +19,6 @@ windows are dealt one by one, each by the digest of all its words.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 
