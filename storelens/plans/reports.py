@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (allocation, approx, baskets, buyer_sketches, catalog, customers, forecast, fulfilment, payments,
-                         prices, products, rollup, sales, survival, transit)
+                         prices, products, recommend, rollup, sales, survival, transit)
 from ..session import checkpointed
 from ..sources.snapshots import dataset_dir, read_snapshot, write_snapshot
 from ..sources.tables import RetailData
@@ -351,3 +351,8 @@ def promotion_depth(spark: SparkSession, root: str) -> DataFrame:
 def forecast_customer_spend(spark: SparkSession, root: str, cutoff: str = "2025-01-01") -> DataFrame:
     d = _data(spark, root)
     return forecast.forecast_customer_spend(d.orders, d.order_items, cutoff=cutoff)
+
+
+def recommend_products(spark: SparkSession, root: str, cutoff: str = "2025-01-01", n: int = 10) -> DataFrame:
+    d = _data(spark, root)
+    return recommend.recommend_products(d.raw("shop_orders"), d.raw("order_items"), cutoff=cutoff, n=n)
