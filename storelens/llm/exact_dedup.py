@@ -1,15 +1,15 @@
 """Exact duplicates by a tree of merges over sorted digest runs.
 
-Every input partition makes a run: one entry per distinct text digest, with
-the row to keep and the number of rows behind it.  In each round, neighbouring
-runs exchange their entries and merge, until one run is left.  Copies collapse
+Every input partition makes a run: one entry per distinct text digest, in
+order, with the row to keep and the number of rows behind it.  In each round,
+neighbouring runs meet and merge, until one run is left.  Copies collapse
 inside their own run first, so a text that fills a third of the corpus reaches
 a merge as one entry per run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.common import read_table
@@ -17,6 +17,7 @@ from storelens.session import checkpointed
 
 RUNS = 64
 FAN_IN = 4
+SLICE_ENTRIES = 10_000
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -35,23 +36,48 @@ def text_digests(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-def merge_runs(digests: DataFrame, runs: int = RUNS, fan_in: int = FAN_IN) -> DataFrame:
+def merge_runs(digests: DataFrame, runs: int = RUNS, fan_in: int = FAN_IN,
+               slice_entries: int = SLICE_ENTRIES) -> DataFrame:
     """Merge the runs, ``fan_in`` at a time, down to one entry per distinct text.
 
-    The order inside an entry is: longest original text, then smallest id (a
-    NULL id last).  Two entries merge only if digest and verifier, an
-    independent hash of the same text, both agree.
+    A run is held in slices, one sorted array for each equal range of digests;
+    there are as many as leave about ``slice_entries`` entries in a slice of the
+    last run.  To merge, the arrays of neighbouring runs are laid end to end and
+    sorted, which for arrays in order is a linear merge.  Copies then stand side
+    by side, at most one from each run, and the first takes over the others'
+    rows.  It is the one with the longest original text, then the smallest id
+    (a NULL id last).  Two entries count as copies only if digest and verifier,
+    an independent hash of the same text, both agree.
     """
+    slices = max(1, -(-digests.count() // slice_entries))
     order = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"),
                      F.col("doc_id").alias("keep_id"))
-    entries = (digests.groupBy("run", "text_sha256", "verifier")
-               .agg(F.min(order).alias("best"), F.count("*").alias("group_size")))
+    leading_bits = F.conv(F.substring("text_sha256", 1, 8), 16, 10).cast("long")
+    merged = (
+        digests.groupBy("run", "text_sha256", "verifier")
+        .agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
+        .groupBy("run", F.shiftright(leading_bits * slices, 32).alias("slice"))
+        .agg(F.sort_array(F.collect_list(F.struct("text_sha256", "verifier", "best", "group_size"))).alias("entries"))
+    )
+
+    def is_copy(entry: Column, place: Column) -> Column:
+        other = F.get("entries", place)
+        return (other.text_sha256 == entry.text_sha256) & (other.verifier == entry.verifier)
+
+    def take_over(entry: Column, place: Column) -> Column:
+        rows = entry.group_size
+        for k in range(1, fan_in):
+            rows += F.when(is_copy(entry, place + k), F.get("entries", place + k).group_size).otherwise(0)
+        return F.when(~F.coalesce(is_copy(entry, place - 1), F.lit(False)), entry.withField("group_size", rows))
+
     while runs > 1:
         runs = -(-runs // fan_in)
-        merged_run = F.floor(F.col("run") / fan_in).cast("int").alias("run")
-        entries = (entries.groupBy(merged_run, "text_sha256", "verifier")
-                   .agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size")))
-    return entries.select("text_sha256", "verifier", F.col("best.keep_id").alias("keep_id"), "group_size")
+        merged = (
+            merged.groupBy(F.floor(F.col("run") / fan_in).alias("run"), "slice")
+            .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
+            .select("run", "slice", F.array_compact(F.transform("entries", take_over)).alias("entries"))
+        )
+    return merged.select(F.inline("entries")).select("text_sha256", "verifier", "best.keep_id", "group_size")
 
 
 def find_exact_duplicates(documents: DataFrame, id_col: str = "doc_id",

@@ -55,6 +55,20 @@ def test_exact_duplicates(documents):
         assert r.kept == (r.doc_id == r.keep_id)
 
 
+def test_sorted_runs_merge_over_all_rounds(spark):
+    rng = random.Random(5)
+    rows = [(k, rng.randint(0, 3), run, hashlib.sha256(b"%d" % text).hexdigest(), text % 7)
+            for k, (run, text) in enumerate((run, rng.randint(0, 60)) for run in range(11) for _ in range(40))]
+    df = spark.createDataFrame(rows, "doc_id long, n_chars long, run int, text_sha256 string, verifier long")
+    groups = {}
+    for doc_id, n_chars, _, digest, _ in rows:
+        groups.setdefault(digest, []).append((-n_chars, doc_id))
+    want = {(digest, min(v)[1], len(v)) for digest, v in groups.items()}
+    for fan_in in (2, 3, 4):
+        got = exact_dedup.merge_runs(df, runs=11, fan_in=fan_in, slice_entries=50).collect()
+        assert len(got) == len(want) and {(r.text_sha256, r.keep_id, r.group_size) for r in got} == want
+
+
 def test_near_duplicates(documents):
     df, rows = documents
     got = simhash.find_near_duplicates(df).collect()
