@@ -30,6 +30,7 @@ HASH_SEED = 42
 SHARD_SIZE = 2048
 SAMPLE_PER_SHARD = 16
 MAX_SAMPLE = 65_536
+OUTGROWN = 8  # times its planned size, which leaves room for visits from both sides
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -141,13 +142,32 @@ def links_within(points: np.ndarray, max_bits: int) -> tuple[list[int], list[int
     return found, roots
 
 
-def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Links (a, b) between distinct fingerprints that connect all at most ``max_bits`` apart."""
+def draw(points: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    return rng.choice(points, count) if len(points) > count else points
+
+
+def shard_parts(points: np.ndarray, mask: int, reach: int, part_size: int) -> Iterator[np.ndarray]:
+    """A shard as it is, or, if it outgrew ``part_size``, the leaves of a tree of its own."""
+    depth = max(0, int(np.ceil(np.log2(max(len(points), 1) / part_size))))
+    rng, keys = np.random.default_rng(7), points & np.uint64(mask)
+    tree = grow_tree(draw(keys, SAMPLE_PER_SHARD << depth, rng), depth, reach, rng)
+    for _, rows in visits(tree, keys, np.arange(len(points)), reach):
+        yield points[rows]
+
+
+def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, shard_size: int = SHARD_SIZE,
+               max_sample: int = MAX_SAMPLE) -> DataFrame:
+    """Links (a, b) between distinct fingerprints that connect all at most ``max_bits`` apart.
+
+    The trees that deal fingerprints to shards are grown from at most
+    ``max_sample`` points.  Where that is too few for the corpus, shards come out
+    larger, and each is divided further by the task that holds it.
+    """
     segments = max_bits // 2 + 1
     reach = max_bits // segments
     count = distinct.count()
     depth = max(0, int(np.ceil(np.log2(max(count, 1) / shard_size))))
-    expected = min(MAX_SAMPLE, SAMPLE_PER_SHARD << depth)
+    expected = min(max_sample, SAMPLE_PER_SHARD << depth)
     drawn = distinct.where(F.pmod(F.xxhash64("fp"), F.lit(1 << 40)) < int(min(1, expected / max(count, 1)) * (1 << 40)))
     sample = np.sort(np.array([r.fp for r in drawn.select("fp").collect()], np.int64).view(np.uint64))
     masks = segment_masks(segments)
@@ -162,8 +182,10 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, shard_size: int =
                     yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(points[rows].view(np.int64))], ["shard", "fp"])
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        found, roots = links_within(shard["fp"].to_numpy().view(np.uint64), max_bits)
-        return pd.DataFrame({"a": np.array(found, np.int64), "b": np.array(roots, np.int64)})
+        mask = masks[int(shard["shard"].iloc[0]) % len(masks)]
+        parts = shard_parts(shard["fp"].to_numpy().view(np.uint64), mask, reach, OUTGROWN * shard_size)
+        links = [np.array(links_within(part, max_bits), np.int64) for part in parts]
+        return pd.DataFrame(np.concatenate(links, axis=1).T, columns=["a", "b"])
 
     return distinct.select("fp").mapInArrow(route, "shard long, fp long").groupBy("shard").applyInPandas(compare, "a long, b long")
 

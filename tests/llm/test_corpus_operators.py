@@ -69,6 +69,34 @@ def test_sorted_runs_merge_over_all_rounds(spark):
         assert len(got) == len(want) and {(r.text_sha256, r.keep_id, r.group_size) for r in got} == want
 
 
+def test_shards_that_outgrow_their_tree_lose_no_link(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.integers(0, 1 << 63, 400, np.uint64)
+    flips = [np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, k).astype(np.uint64)) for k in (1, 2, 3, 4) * 500]
+    points = np.unique(np.concatenate([centres, rng.choice(centres, 2000) ^ np.array(flips, np.uint64)]))
+    parts = list(simhash.shard_parts(points, simhash.segment_masks(3)[0], 1, 64))
+    assert len(parts) > 8 and max(map(len, parts)) < len(points) / 2
+
+    def components(links):
+        root = {int(p): int(p) for p in points.view(np.int64)}
+
+        def find(p):
+            while root[p] != p:
+                p = root[p]
+            return p
+
+        for a, b in links:
+            high, low = sorted((find(a), find(b)), reverse=True)
+            root[high] = low
+        return {p: find(p) for p in root}
+
+    table = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fp long")
+    got = components(simhash.near_links(table, shard_size=8, max_sample=64).collect())
+    near = np.bitwise_count(points[:, None] ^ points[None, :]) <= 4
+    signed = points.view(np.int64)
+    assert got == components((int(signed[i]), int(signed[j])) for i, j in zip(*np.nonzero(near)))
+
+
 def test_near_duplicates(documents):
     df, rows = documents
     got = simhash.find_near_duplicates(df).collect()
