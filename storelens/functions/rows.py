@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..schemas import ddl_fields
 
+TASK_ROWS = 250_000  # rows whose hash tables, sorts and windows one task holds at a time
+
 
 def latest_customer_rows(customers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per customer_id: greatest email (NULL lowest), then greatest city.
@@ -37,6 +39,20 @@ def latest_customer_rows(customers: DataFrame, columns: list[str] | None = None)
     return out.select(*keep)
 
 
+def spread_by(df: DataFrame, key: str, rows: int | None = None, to_join: bool = True) -> DataFrame:
+    """Partition ``df`` by ``key`` so that a task gets about ``TASK_ROWS`` rows, however large the table.
+
+    Adaptive execution sizes tasks by shuffled bytes.  Narrow rows shuffle to a
+    few bytes each, so one task would then hold millions of them in every hash
+    table and sort of its stage.  ``rows`` is the number of rows if known;
+    otherwise they are counted.  Rows ``to_join`` get no fewer partitions than
+    the session's own, so that a join moves the other side, not this one.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if to_join else 1
+    enough = -(-(df.count() if rows is None else rows) // TASK_ROWS)
+    return df.repartition(max(least, enough), key)
+
+
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select the DDL's columns in its order, cast to its types."""
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in ddl_fields(ddl)])

@@ -17,7 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ..functions.rows import latest_customer_rows
+from ..functions.rows import latest_customer_rows, spread_by
 from ..schemas import KEYS, TABLE_NAMES
 
 
@@ -64,9 +64,14 @@ class RetailData:
 
         One shuffle then serves the repeats, a grouping by order and a join on
         the order; copies agree on order_id, so naming it in the key changes nothing.
+        All tables are dealt alike, into as many partitions as the order lines need.
         """
         key = dict.fromkeys(["order_id", *KEYS[name]])
-        return self.raw(name).repartition("order_id").dropDuplicates(list(key))
+        return spread_by(self.raw(name), "order_id", rows=self._num_lines).dropDuplicates(list(key))
+
+    @cached_property
+    def _num_lines(self) -> int:
+        return self.raw("order_items").count()
 
     @cached_property
     def categories(self) -> DataFrame:
