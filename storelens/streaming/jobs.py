@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import line_total, money_sum
+from ..functions.rows import spread_by
 from ..operators.quality import flag_rows, split_valid
 from ..operators.sqltext import LINE_TOTAL, with_tables
 from ..plans.ingest import typed
@@ -114,7 +115,7 @@ def land_batch(batch: DataFrame, landing: str, batch_id: str) -> None:
     path = f"{landing}/batch_id={batch_id}"
     if _committed(batch.sparkSession, f"{path}/*"):
         return
-    batch.distinct().write.mode("errorifexists").parquet(f"{path}/attempt={uuid.uuid4().hex}")
+    spread_by(batch, "order_id", to_join=False).distinct().write.mode("errorifexists").parquet(f"{path}/attempt={uuid.uuid4().hex}")
 
 
 def _run(query) -> None:
@@ -231,7 +232,7 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
         land_batch(batch.where(F.col("_source") == "orders").select(*_ORDER_COLS), orders_landing, f"{progress}-{batch_id}")
         land_batch(batch.where(F.col("_source") == "lines").select(*_LINE_COLS), lines_landing, f"{progress}-{batch_id}")
         orders = s.read.parquet(orders_landing).select(*_ORDER_COLS)
-        lines = s.read.parquet(lines_landing).select(*_LINE_COLS)
+        lines = spread_by(s.read.parquet(lines_landing).select(*_LINE_COLS), "order_id")
         # Days touched by this batch: days of its orders and of the orders of its lines.
         batch_orders = batch.select("order_id").distinct()
         touched = (

@@ -12,6 +12,7 @@ import pytest
 from storelens.functions import rows
 from storelens.plans import reports
 from storelens.schemas import SCHEMAS
+from storelens.streaming import jobs
 
 LINES = 400
 
@@ -39,3 +40,12 @@ def test_tasks_grow_in_number_with_the_order_lines(spark, shop, monkeypatch, cap
     job(spark, shop).explain()
     dealt = re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\), REPARTITION", capsys.readouterr().out)
     assert dealt and {int(n) for n in dealt} == {LINES // 10}
+
+
+def test_a_large_batch_lands_in_several_files(spark, shop, monkeypatch):
+    monkeypatch.setattr(rows, "TASK_ROWS", 10)
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.land_batch(spark.read.parquet(f"{shop}/order_items.parquet"), landing, "first")
+    landed = spark.read.parquet(landing)
+    assert landed.count() == LINES
+    assert len(landed.inputFiles()) > LINES // 20
