@@ -35,6 +35,7 @@ def shop(spark):
 @pytest.mark.parametrize("job", [
     reports.sales_rollup,
     reports.product_performance,
+    reports.category_consistency,
 ])
 def test_tasks_grow_in_number_with_the_order_lines(spark, shop, monkeypatch, capsys, job):
     monkeypatch.setattr(rows, "TASK_ROWS", 10)
