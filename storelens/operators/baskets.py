@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.rows import conform
+from ..functions.rows import conform, spread_by
 
 
 def products_bought_together(order_items: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def products_bought_together(order_items: DataFrame) -> DataFrame:
     use one shuffle by order, and pairs are counted before they are shuffled,
     so a best-selling product does not gather in one task.
     """
-    baskets = order_items.select("order_id", "product_id").repartition("order_id").distinct()
+    baskets = spread_by(order_items.select("order_id", "product_id"), "order_id").distinct()
     pairs = (
         baskets.select("order_id", F.col("product_id").alias("product_a"))
         .join(baskets.select("order_id", F.col("product_id").alias("product_b")), "order_id")

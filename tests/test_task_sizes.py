@@ -36,6 +36,7 @@ def shop(spark):
     reports.sales_rollup,
     reports.product_performance,
     reports.category_consistency,
+    reports.products_bought_together,
 ])
 def test_tasks_grow_in_number_with_the_order_lines(spark, shop, monkeypatch, capsys, job):
     monkeypatch.setattr(rows, "TASK_ROWS", 10)
