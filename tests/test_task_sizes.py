@@ -37,6 +37,7 @@ def shop(spark):
     reports.product_performance,
     reports.category_consistency,
     reports.products_bought_together,
+    reports.monthly_business_summary,
 ])
 def test_tasks_grow_in_number_with_the_order_lines(spark, shop, monkeypatch, capsys, job):
     monkeypatch.setattr(rows, "TASK_ROWS", 10)
