@@ -36,6 +36,7 @@ def shop(spark):
     reports.sales_rollup,
     reports.product_performance,
     reports.category_consistency,
+    reports.monthly_category_sales,
     reports.products_bought_together,
     reports.monthly_business_summary,
 ])
