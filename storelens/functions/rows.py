@@ -39,8 +39,8 @@ def latest_customer_rows(customers: DataFrame, columns: list[str] | None = None)
     return out.select(*keep)
 
 
-def spread_by(df: DataFrame, key: str, rows: int | None = None, to_join: bool = True) -> DataFrame:
-    """Partition ``df`` by ``key`` so that a task gets about ``TASK_ROWS`` rows, however large the table.
+def spread_by(df: DataFrame, *keys: str, rows: int | None = None, to_join: bool = True) -> DataFrame:
+    """Partition ``df`` by ``keys`` so that a task gets about ``TASK_ROWS`` rows, however large the table.
 
     Adaptive execution sizes tasks by shuffled bytes.  Narrow rows shuffle to a
     few bytes each, so one task would then hold millions of them in every hash
@@ -50,7 +50,7 @@ def spread_by(df: DataFrame, key: str, rows: int | None = None, to_join: bool =
     """
     least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if to_join else 1
     enough = -(-(df.count() if rows is None else rows) // TASK_ROWS)
-    return df.repartition(max(least, enough), key)
+    return df.repartition(max(least, enough), *keys)
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:

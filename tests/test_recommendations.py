@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from storelens.operators import recommend
 from storelens.operators.recommend import recommend_products
 from storelens.plans import reports
 from storelens.schemas import SCHEMAS
@@ -64,6 +65,14 @@ def test_companions_come_before_equally_popular_products(spark):
     assert ranked == {1: [3, 4], 2: [3, 4], 3: [1, 2], 4: [1, 2], 5: [3, 2, 4], 6: [1, 4, 2], 7: [2, 4]}
 
 
+def test_customers_ranked_in_parts_get_the_same(spark, monkeypatch):
+    root = support.data_dir("sf0.001")
+    whole = sorted(reports.recommend_products(spark, root).collect())
+    monkeypatch.setattr(recommend, "PART_PURCHASES", 3)
+    monkeypatch.setattr(recommend, "HEAD", 5)
+    assert whole and sorted(reports.recommend_products(spark, root).collect()) == whole
+
+
 def test_no_orders(spark):
     empty = [spark.createDataFrame([], SCHEMAS[t]) for t in ("shop_orders", "order_items")]
     assert recommend_products(*empty).collect() == []

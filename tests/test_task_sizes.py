@@ -10,6 +10,7 @@ from decimal import Decimal as D
 import pytest
 
 from storelens.functions import rows
+from storelens.operators.recommend import recommend_products
 from storelens.plans import reports
 from storelens.schemas import SCHEMAS
 from storelens.streaming import jobs
@@ -47,6 +48,14 @@ def test_tasks_grow_in_number_with_the_order_lines(spark, shop, monkeypatch, cap
     assert dealt and {int(n) for n in dealt} == {LINES // 10}
 
 
+def test_tasks_that_rank_suggestions_grow_in_number_with_the_purchases(spark, shop, monkeypatch, capsys):
+    monkeypatch.setattr(rows, "TASK_ROWS", 10)
+    orders, lines = (spark.read.parquet(f"{shop}/{t}.parquet") for t in ("shop_orders", "order_items"))
+    recommend_products(orders, lines, cutoff="2026-01-01").explain()
+    dealt = re.findall(r"hashpartitioning\(customer_id#\d+L?, part#\d+L?, (\d+)\), REPARTITION", capsys.readouterr().out)
+    assert dealt and {int(n) for n in dealt} == {LINES // 10}
+
+
 def test_a_large_batch_lands_in_several_files(spark, shop, monkeypatch):
     monkeypatch.setattr(rows, "TASK_ROWS", 10)
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
