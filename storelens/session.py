constraint_violation_report: compare full rows only where a fault is possible

Symptom: The audit shuffled 491 MB and read back 618 MB for 0.09 GB of tables.
Evidence: Each table was shuffled whole to drop repeats and again to join what the rules found, though only about 1 % of the order lines and 7 % of the customers can be at fault.
Fix: Keys that repeat or share a unique value are found from the key columns and stored, so the optimizer knows their number and filters the full rows in the scan if they are few; with many, the rows are shuffled for that join. Each table's violations are stored on their own, which keeps plans small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 901 s, shuffle 5.07 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.62 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 856 -> 856 MB; at 6 GB of input CPU 3870 -> 3185 s, shuffle 31.69 -> 12.96 GB, spill 1.48 -> 1.45 GB, read 7.60 -> 9.90 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1111 -> 1376 MB; with hot keys, at 1 GB of input CPU 1306 -> 826 s, shuffle 5.05 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.62 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 856 -> 856 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,3 +89,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from files in the shared folder."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it from Parquet in the shared folder.
+
+    Unlike after a checkpoint, the optimizer knows the size of the result and can
+    choose a join by it.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -106,3 +106,28 @@ def test_rule_findings_join_the_full_rows_once(spark):
         flagged = flag_rows(read_table(spark, root, table), RULES[table], parents)
         plan = flagged._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Join LeftOuter") == 1
+
+
+# Made-up categories: 50 sound rows, then one repeat and each kind of fault.
+CATEGORIES = [(k, f"c{k}") for k in range(1, 51)] + [
+    (1, "c1"), (60, "c2"), (3, "other"), (None, "x"), (None, "c4"), (70, None)]
+
+
+def test_audit_compares_full_rows_only_where_a_fault_is_possible(spark, monkeypatch):
+    from storelens.operators import quality
+    from storelens.schemas import SCHEMAS
+
+    compared = []
+
+    def flag_rows(rows, *rest, flag=quality.flag_rows):
+        compared.extend(tuple(r) for r in rows.collect())
+        return flag(rows, *rest)
+
+    monkeypatch.setattr(quality, "flag_rows", flag_rows)
+    report = quality.violations("categories", spark.createDataFrame(CATEGORIES, SCHEMAS["categories"]))
+    assert {tuple(r)[1:] for r in report.collect()} == {
+        ("not_null", "category_id", "", 2), ("not_null", "category_name", "70", 1),
+        ("primary_key", "category_id", "3", 2),
+        ("unique", "category_name", "c2", 2), ("unique", "category_name", "c4", 2)}
+    assert sorted(compared, key=repr) == sorted(
+        [*CATEGORIES[:4], *CATEGORIES[50:]], key=repr)
