@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions import rows
 from ..session import output_dir
 
 POINTER = "_CURRENT"
@@ -118,18 +119,24 @@ def _bucketed_name(snapshot: str) -> str:
 
 def write_bucketed(df: DataFrame, table_dir: str, key: str, *, buckets: int | None = None,
                    partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new snapshot in hash buckets of ``key`` and switch to it.
+    """Write the distinct rows of ``df`` as a new snapshot in hash buckets of ``key`` and switch to it.
 
     The catalog keeps the bucketing, so tables read by ``read_bucketed`` join
     and group by ``key`` without a shuffle if their bucket counts agree.  The
     count defaults to the session's number of shuffle partitions.  Each bucket
-    is one file (per ``partition_by`` value), sorted by ``sort_by``.
+    is one file (per ``partition_by`` value), sorted by ``sort_by``; a bucket
+    too large for one task is several.
     """
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = _new_name()
-    # The same hash deals rows to tasks and to buckets, so every task fills one bucket.
-    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(*(sort_by or [key]))
+    # The same hash deals rows to tasks and to buckets, and tasks are a multiple of
+    # the buckets, so every task fills one bucket.  Equal rows meet there: removing
+    # repeats needs no shuffle of its own.  A task holds its rows twice, to compare
+    # and to sort them, so it gets half as many.
+    tasks = buckets * max(1, -(-2 * df.count() // (buckets * rows.TASK_ROWS)))
+    dealt = df.repartition(tasks, key).distinct()
+    writer = dealt.write.format("parquet").bucketBy(buckets, key).sortBy(*(sort_by or [key]))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.option("path", f"{table_dir}/{name}").saveAsTable(_bucketed_name(name))

@@ -1,6 +1,7 @@
 """Jobs without a plain-SQL statement, checked by brute force."""
 
 import os
+import re
 import tempfile
 
 import pandas as pd
@@ -131,3 +132,32 @@ def test_audit_compares_full_rows_only_where_a_fault_is_possible(spark, monkeypa
         ("unique", "category_name", "c2", 2), ("unique", "category_name", "c4", 2)}
     assert sorted(compared, key=repr) == sorted(
         [*CATEGORIES[:4], *CATEGORIES[50:]], key=repr)
+
+
+def test_a_bucketed_table_is_shuffled_once(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from storelens.functions import rows
+    from storelens.sources.snapshots import dataset_dir, read_bucketed
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up lines: repeats, NULLs and an order with many products.
+    made = [(k % 20, k) for k in range(60)] * 2 + [(7, k) for k in range(40)] + [(None, 1), (None, 1), (None, None), (3, None)]
+    for table in features.FACT_LAYOUT:
+        day = "timestamp_ntz'2025-03-01 09:00:00'"
+        spark.createDataFrame(made, "order_id bigint, product_id bigint").selectExpr(
+            "*", "'O1' order_code", "1L customer_id", f"{day} order_datetime", "'Paid' status",
+        ).write.parquet(f"{root}/{table}.parquet")
+    plans = []
+
+    def save(writer, *rest, save=DataFrameWriter.saveAsTable):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return save(writer, *rest)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", save)
+    monkeypatch.setattr(rows, "TASK_ROWS", 40)
+    features.layout_fact_tables(spark, root, buckets=4)
+    assert [p.count("hashpartitioning(") for p in plans] == [1] * len(features.FACT_LAYOUT)
+    assert all(re.search(r"hashpartitioning\(order_id#\d+L?, 12\)", p) for p in plans)  # 164 rows, 20 a task
+    lines = read_bucketed(spark, f"{dataset_dir(spark, root)}/layout/order_items")
+    assert sorted(map(repr, (tuple(r) for r in lines.select("order_id", "product_id").collect()))) == sorted(map(repr, set(made)))
