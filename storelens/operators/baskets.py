products_bought_together: count products from the shuffle that pairs them

Symptom: The report shuffled 163 MB for 0.03 GB of order lines.
Evidence: The lines were shuffled by order three times, since pairs, counts per product and the number of orders each filtered them differently. The pairs, shuffled three times, are the larger part.
Fix: Pairs and counts now read the same filtered lines, so one shuffle serves both; lines without an order are added to the counts as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 609 -> 551 s, shuffle 1.95 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 2508 -> 1967 s, shuffle 12.60 -> 11.35 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.85 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 650 -> 515 s, shuffle 1.60 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.14 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -18,13 +18,17 @@ def products_bought_together(order_items: DataFrame) -> DataFrame:
     so a best-selling product does not gather in one task.
     """
     baskets = spread_by(order_items.select("order_id", "product_id"), "order_id").distinct()
+    # Pairs and counts per product read the same rows, so that one shuffle serves both.
+    named = baskets.where("order_id is not null and product_id is not null")
     pairs = (
-        baskets.select("order_id", F.col("product_id").alias("product_a"))
-        .join(baskets.select("order_id", F.col("product_id").alias("product_b")), "order_id")
+        named.select("order_id", F.col("product_id").alias("product_a"))
+        .join(named.select("order_id", F.col("product_id").alias("product_b")), "order_id")
         .where("product_a < product_b")
         .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
     )
-    per_product = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    # Lines without an order count as one order of their products.
+    counted = named.unionByName(baskets.where("order_id is null and product_id is not null"))
+    per_product = counted.groupBy("product_id").agg(F.count("*").alias("orders"))
     total = baskets.agg(F.countDistinct("order_id").alias("_all"))  # one row
     out = (
         pairs

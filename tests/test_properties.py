@@ -233,3 +233,15 @@ def test_running_totals_over_extreme_magnitudes(spark):
     got = {r.v: r.n_running for r in
            cumulative.running_totals_desc(df, "v", {"n": F.lit(1)}).collect()}
     assert got == {v: sum(1 for x in values if x >= v) for v in values}
+
+
+def test_pairs_and_counts_of_products_share_one_shuffle_of_the_lines(spark):
+    from storelens.operators.baskets import products_bought_together
+
+    # Made-up lines with repeats, lines without an order and lines without a product.
+    lines = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (None, 1), (None, 1), (None, 3), (3, None), (4, None), (4, 2)]
+    pairs = products_bought_together(spark.createDataFrame(lines, "order_id bigint, product_id bigint"))
+    assert sorted(tuple(r) for r in pairs.collect()) == [
+        (1, 2, 2, 3, 3, 2 * 4 / 9), (1, 3, 1, 3, 2, 4 / 6), (2, 3, 1, 3, 2, 4 / 6)]
+    final = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("ReusedExchange [order_id#") == 2  # the other side of the pairs, and the counts
